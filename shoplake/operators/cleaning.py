@@ -199,7 +199,7 @@ PARSED_CUSTOMERS_SQL = f"""
 SELECT
   {_sql_id('customer_id')} AS customer_id,
   NULLIF(array_to_string(list_transform(string_split(trim(name, ' '), ' '),
-         w -> upper(w[1]) || lower(w[2:])), ' '), '') AS name,
+         lambda w: upper(w[1]) || lower(w[2:])), ' '), '') AS name,
   NULLIF(lower(trim(email, ' ')), '') AS email,
   {_sql_day('signup_date')} AS signup_date,
   NULLIF(country, '') AS country
@@ -207,7 +207,7 @@ FROM raw_customers
 """
 
 CUSTOMER_VALIDATION_SQL = f"""
-SELECT *, reason IS NULL AS valid FROM (
+SELECT * EXCLUDE (reason), reason IS NULL AS valid, reason FROM (
   SELECT *, CASE WHEN customer_id IS NULL THEN 'customer_id'
                  WHEN email IS NULL THEN 'email' END AS reason
   FROM ({PARSED_CUSTOMERS_SQL})
@@ -225,7 +225,7 @@ SELECT customer_id, name, email, signup_date, country FROM (
 CUSTOMER_TEXT_NORMALIZATION_SQL = """
 SELECT customer_id, name AS raw_name, email AS raw_email,
   NULLIF(array_to_string(list_transform(string_split(trim(name, ' '), ' '),
-         w -> upper(w[1]) || lower(w[2:])), ' '), '') AS name,
+         lambda w: upper(w[1]) || lower(w[2:])), ' '), '') AS name,
   NULLIF(lower(trim(email, ' ')), '') AS email
 FROM raw_customers
 """
@@ -254,7 +254,7 @@ FROM raw_purchases
 """
 
 PURCHASE_VALIDATION_SQL = f"""
-SELECT *, reason IS NULL AS valid FROM (
+SELECT * EXCLUDE (reason), reason IS NULL AS valid, reason FROM (
   SELECT *, CASE WHEN purchase_id IS NULL THEN 'purchase_id'
                  WHEN customer_id IS NULL THEN 'customer_id'
                  WHEN amount IS NULL THEN 'amount_missing'

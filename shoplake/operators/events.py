@@ -144,8 +144,9 @@ def traffic_spikes(counts: DataFrame, min_count: int = SPIKE_MIN_COUNT) -> DataF
 # Over a view ``event_messages``; ``payload`` is a BLOB of UTF-8 JSON.
 
 _DECODED_SQL = f"""
-WITH m AS (SELECT msg_partition, msg_offset, decode(payload) AS t FROM event_messages),
-o AS (SELECT *, (t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT') AS ok FROM m)
+WITH m AS (SELECT msg_partition, msg_offset, decode(payload) AS p FROM event_messages),
+v AS (SELECT *, CASE WHEN p IS NOT NULL AND json_valid(p) THEN p END AS t FROM m),
+o AS (SELECT *, coalesce(json_type(t) = 'OBJECT', false) AS ok FROM v)
 SELECT msg_partition, msg_offset,
   CASE WHEN ok AND json_type(t, '$.timestamp') = 'VARCHAR'
         AND regexp_matches(json_extract_string(t, '$.timestamp'), '{EVENT_TIME_PATTERN}')
@@ -162,8 +163,9 @@ FROM o
 EVENT_DECODING_SQL = _DECODED_SQL
 
 EVENT_CORRUPT_RECORDS_SQL = """
-SELECT msg_partition, msg_offset, decode(payload) AS payload_text FROM event_messages
-WHERE payload IS NOT NULL AND NOT (json_valid(decode(payload)) AND json_type(decode(payload)) = 'OBJECT')
+WITH m AS (SELECT msg_partition, msg_offset, decode(payload) AS payload_text FROM event_messages)
+SELECT * FROM m WHERE payload_text IS NOT NULL
+  AND NOT coalesce(json_type(CASE WHEN json_valid(payload_text) THEN payload_text END) = 'OBJECT', false)
 """
 
 EVENT_PUBLISHING_SQL = f"SELECT event_time, event_type, user_id, product, price FROM ({_DECODED_SQL})"

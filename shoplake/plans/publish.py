@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import marts
-from shoplake.plans.counts import table_counts
 from shoplake.plans.gold import GOLD_TABLES
 from shoplake.sources.documents import DocumentStore, to_documents
 from shoplake.sources.lake import Lake
@@ -19,9 +19,15 @@ def publish_gold(spark: SparkSession, lake: Lake, store: DocumentStore, tables=G
     leaving stale documents; an empty table empties its collection. Churn
     scores are not published.
     """
+    out = None
     for name in tables:
-        store.write(to_documents(lake.read(spark, "gold", name)), name)
-    return table_counts(spark, [((name,), lake.path("gold", name)) for name in tables], ["collection"], lake.fmt)
+        docs = to_documents(lake.read(spark, "gold", name))
+        store.write(docs, name)
+        part = store.read(spark, name, docs.schema).agg(
+            F.lit(name).alias("collection"), F.count(F.lit(1)).alias("documents")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def read_published(spark: SparkSession, lake: Lake, store: DocumentStore, name: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Where jobs write: a fresh folder under the cluster's shared checkpoint folder.
 
 The folder comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``),
-which on a cluster names shared storage that every executor can reach. A job
-never falls back to a machine-local temporary folder.
+which on a cluster names shared storage that every executor can reach. On a
+cluster a job never falls back to a machine-local temporary folder; only a
+``local[...]`` session without the setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
         path = None
     path = path or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
