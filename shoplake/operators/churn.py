@@ -101,8 +101,12 @@ def fit_churn_model(
 ) -> PipelineModel:
     """Fit country indexing, feature assembly and a random forest.
 
-    ``maxBins`` is raised to the number of country categories plus one, so a
-    data set with more than 32 countries does not fail the fit.
+    The country index is a categorical feature and ``maxBins`` is raised to
+    the number of country categories plus one, so a data set with more than
+    32 countries does not fail the fit. Spark also caps the bins at the
+    number of training rows; when there are fewer rows than categories the
+    index is passed as an ordinary number instead (one count of the
+    training rows decides).
     """
     indexer = fit_country_indexer(training)
     categories = len(indexer.labelsArray[0]) + 1
@@ -115,7 +119,10 @@ def fit_churn_model(
         maxBins=max(32, categories + 1),
         seed=seed,
     )
-    vectors = assembler.transform(indexer.transform(training))
+    indexed = indexer.transform(training)
+    if training.count() < categories:
+        indexed = indexed.withColumn("country_index", F.col("country_index").alias("country_index", metadata={}))
+    vectors = assembler.transform(indexed)
     return PipelineModel(stages=[indexer, assembler, forest.fit(vectors)])
 
 
