@@ -179,6 +179,49 @@ def purchase_key_duplicates(raw: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ reject report
+
+
+def _line_outcomes(validated: DataFrame, key: str) -> DataFrame:
+    """``outcome`` and ``lines`` for one validated export.
+
+    A rejected line counts under the rule it breaks. Valid lines split into
+    ``kept`` (one per distinct key, the rows cleaning keeps) and ``duplicate``
+    (the rest, which lose to their key's survivor). One aggregate pass: Spark
+    de-duplicates the keys map-side before the shuffle, so a hot key costs one
+    row per task.
+    """
+    per_reason = validated.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.col(key)).alias("keys"),
+    )
+    outcomes = F.when(
+        F.col("reason").isNull(),
+        F.array(
+            F.struct(F.lit("kept").alias("outcome"), F.col("keys").alias("lines")),
+            F.struct(F.lit("duplicate").alias("outcome"), (F.col("lines") - F.col("keys")).alias("lines")),
+        ),
+    ).otherwise(F.array(F.struct(F.col("reason").alias("outcome"), F.col("lines").alias("lines"))))
+    return per_reason.select(F.inline(outcomes)).where(F.col("lines") > 0)
+
+
+def reject_summary(raw_customers: DataFrame, raw_purchases: DataFrame) -> DataFrame:
+    """How many raw lines of each export cleaning keeps, and why it drops the rest.
+
+    One row per ``export`` (``customers`` or ``purchases``) and ``outcome``:
+    a rejection rule (the ``reason`` of ``validate_*``), ``duplicate`` for a
+    valid line that loses to another line with its key, or ``kept``. ``lines``
+    is a ``bigint`` above zero; outcomes with no line are left out. An
+    export's lines add up to its raw line count, and its ``kept`` lines equal
+    the rows of its clean table, so the report can be watched run over run.
+    """
+    customers = _line_outcomes(validate_customers(raw_customers), "customer_id")
+    purchases = _line_outcomes(validate_purchases(raw_purchases), "purchase_id")
+    return customers.select(F.lit("customers").alias("export"), "outcome", "lines").unionByName(
+        purchases.select(F.lit("purchases").alias("export"), "outcome", "lines")
+    )
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 # The same rules written as DuckDB SQL over views named ``raw_customers`` and
 # ``raw_purchases``; tests compare the operators with them.
@@ -282,3 +325,20 @@ FROM (SELECT purchase_id, count(*) AS copies,
       FROM v GROUP BY purchase_id HAVING count(*) >= 2) g
 JOIN ranked r ON r.purchase_id = g.purchase_id AND r.rn = 1
 """
+
+
+def _sql_outcomes(export: str, validated_sql: str, key: str) -> str:
+    return f"""
+SELECT '{export}' AS export, outcome, lines FROM (
+  SELECT reason AS outcome, count(*) AS lines FROM ({validated_sql}) WHERE NOT valid GROUP BY reason
+  UNION ALL SELECT 'kept', count(DISTINCT {key}) FROM ({validated_sql}) WHERE valid
+  UNION ALL SELECT 'duplicate', count(*) - count(DISTINCT {key}) FROM ({validated_sql}) WHERE valid
+) WHERE lines > 0
+"""
+
+
+REJECT_SUMMARY_SQL = (
+    _sql_outcomes("customers", CUSTOMER_VALIDATION_SQL, "customer_id")
+    + "UNION ALL"
+    + _sql_outcomes("purchases", PURCHASE_VALIDATION_SQL, "purchase_id")
+)

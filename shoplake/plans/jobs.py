@@ -156,6 +156,10 @@ def purchase_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.purchase_key_duplicates(tables.read_raw_purchases(spark, tables_dir))
 
 
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.reject_summary(tables.read_raw_customers(spark, tables_dir), tables.read_raw_purchases(spark, tables_dir))
+
+
 def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers, purchases = clean_tables(spark, tables_dir)
     return joins.orphan_purchases(purchases, customers)

@@ -99,6 +99,25 @@ def test_key_duplicates(raw_customers, raw_purchases):
     assert (p[11].copies, p[11].versions, p[11].kept_amount) == (2, 2, Decimal("7.50"))
 
 
+def test_reject_summary_accounts_for_every_line(raw_customers, raw_purchases):
+    got = {(r.export, r.outcome): r.lines for r in cleaning.reject_summary(raw_customers, raw_purchases).collect()}
+    assert got == {
+        ("customers", "kept"): 4,
+        ("customers", "duplicate"): 3,
+        ("customers", "customer_id"): 3,
+        ("customers", "email"): 1,
+        ("purchases", "kept"): 5,
+        ("purchases", "duplicate"): 2,
+        ("purchases", "amount_not_positive"): 2,
+        ("purchases", "amount_missing"): 2,
+        ("purchases", "customer_id"): 1,
+        ("purchases", "purchase_id"): 1,
+    }
+    assert sum(v for (e, _), v in got.items() if e == "customers") == len(CUSTOMERS)
+    assert sum(v for (e, _), v in got.items() if e == "purchases") == len(PURCHASES)
+    assert got[("purchases", "kept")] == cleaning.clean_purchases(raw_purchases).count()
+
+
 def test_survivor_does_not_depend_on_partitioning(raw_customers, raw_purchases):
     one = sorted(cleaning.clean_purchases(raw_purchases.coalesce(1)).collect())
     many = sorted(cleaning.clean_purchases(raw_purchases.repartition(7)).collect())

@@ -23,6 +23,7 @@ WITH_SQL = [
     (jobs.customer_validation, cleaning.CUSTOMER_VALIDATION_SQL),
     (jobs.purchase_key_duplicates, cleaning.PURCHASE_KEY_DUPLICATES_SQL),
     (jobs.customer_key_duplicates, cleaning.CUSTOMER_KEY_DUPLICATES_SQL),
+    (jobs.reject_summary, cleaning.REJECT_SUMMARY_SQL),
     (jobs.orphan_purchases, joins.ORPHAN_PURCHASES_SQL),
     (jobs.customers_without_purchases, joins.CUSTOMERS_WITHOUT_PURCHASES_SQL),
     (jobs.date_dimension, marts.DATE_DIMENSION_SQL),
