@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -176,6 +177,60 @@ def forest_summary(model: PipelineModel) -> list[tuple[str, float, int]]:
     return [(name, float(imp[i]), int(forest.getNumTrees)) for i, name in enumerate(FEATURE_COLUMNS)]
 
 
+HOLDOUT_FRACTION = 0.2
+
+HOLDOUT_QUALITY_SCHEMA = (
+    "train_customers bigint, test_customers bigint, test_churn_rate double, "
+    "accuracy double, baseline_accuracy double, area_under_roc double"
+)
+
+
+def holdout_split(training: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = 7):
+    """``(fit_rows, held_out)``: a seeded random split of the labelled
+    customers. Every customer lands in exactly one part. The split is
+    reproducible when the input's partitioning is fixed, as it is for the
+    checkpointed training frame."""
+    fit_rows, held_out = training.randomSplit([1.0 - fraction, fraction], seed=seed)
+    return fit_rows, held_out
+
+
+def holdout_quality(model: PipelineModel, fit_rows: DataFrame, held_out: DataFrame) -> DataFrame:
+    """How well a model fitted on ``fit_rows`` predicts churn on ``held_out``.
+
+    One row: the customers in each part, the churn rate of the held-out part,
+    the accuracy of the forest's class prediction, the accuracy of always
+    predicting the fitted part's majority class (the bar a useful model must
+    clear), and the area under the ROC curve of the churn probability (NULL
+    when the held-out part has a single class). Counts and accuracy come from
+    one aggregate; the curve from Spark ML's evaluator, which bins the scores
+    in a distributed sort rather than ranking rows in one task.
+    """
+    spark = held_out.sparkSession
+    scored = model.transform(held_out).select(
+        F.col("is_churn").cast("double").alias("label"),
+        F.col("prediction"),
+        churn_probability().alias("churn_prob"),
+    )
+    fit_stats = fit_rows.agg(F.count(F.lit(1)).alias("n"), F.avg("is_churn").alias("rate")).first()
+    test_stats = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("label").alias("rate"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    ).first()
+    auc = None
+    if test_stats.rate is not None and 0.0 < test_stats.rate < 1.0:
+        auc = BinaryClassificationEvaluator(
+            rawPredictionCol="churn_prob", labelCol="label", metricName="areaUnderROC"
+        ).evaluate(scored)
+    baseline = None
+    if test_stats.rate is not None and fit_stats.rate is not None:
+        baseline = test_stats.rate if fit_stats.rate > 0.5 else 1.0 - test_stats.rate
+    return spark.createDataFrame(
+        [(int(fit_stats.n), int(test_stats.n), test_stats.rate, test_stats.accuracy, baseline, auc)],
+        HOLDOUT_QUALITY_SCHEMA,
+    )
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _RFM_CTE = f"""

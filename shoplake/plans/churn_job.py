@@ -8,6 +8,8 @@ from shoplake.operators.churn import (
     CHURN_DAYS,
     NUM_TREES,
     fit_churn_model,
+    holdout_quality,
+    holdout_split,
     rfm_features,
     score_churn,
     with_churn_label,
@@ -41,6 +43,20 @@ def score_customers(
     return model, score_churn(model, training)
 
 
+def holdout_check(
+    spark: SparkSession, sales: DataFrame, seed: int = 42, num_trees: int = NUM_TREES, days: int = CHURN_DAYS
+) -> DataFrame:
+    """Fit the forest on part of the customers and measure it on the rest.
+
+    The production score is fitted and read on the same customers, so it
+    cannot show whether the features predict churn; this check can. Returns
+    the one-row quality report of ``holdout_quality``.
+    """
+    fit_rows, held_out = holdout_split(training_frame(spark, sales, days))
+    model = fit_churn_model(fit_rows, num_trees=num_trees, seed=seed)
+    return holdout_quality(model, fit_rows, held_out)
+
+
 def write_churn_scores(spark: SparkSession, lake: Lake, seed: int = 42, num_trees: int = NUM_TREES) -> str:
     """Score silver sales and replace the churn scores table in gold."""
     _, scores = score_customers(spark, lake.read(spark, "silver", "sales"), seed=seed, num_trees=num_trees)

@@ -331,6 +331,11 @@ def churn_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def churn_holdout_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and area under ROC of the forest on customers it was not fitted on."""
+    return churn_job.holdout_check(spark, sales(spark, tables_dir))
+
+
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = silver_lake(spark, tables_dir)
     churn_job.write_churn_scores(spark, lake)

@@ -102,3 +102,57 @@ def test_feature_vectors_unpack_in_feature_order(spark):
     for cid, r in by_id.items():
         assert r.frequency == raw[cid].frequency
         assert r.monetary_sum == pytest.approx(float(raw[cid].monetary_sum))
+
+
+def _brute_force_auc(pairs):
+    """Share of (churner, stayer) pairs the churner scores higher; ties count half."""
+    pos = [p for p, y in pairs if y == 1]
+    neg = [p for p, y in pairs if y == 0]
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_holdout_quality_matches_brute_force(spark):
+    training = churn_job.training_frame(spark, made_up_sales(spark, customers=150, countries=5))
+    fit_rows, held_out = churn.holdout_split(training)
+    ids_fit = {r.customer_id for r in fit_rows.select("customer_id").collect()}
+    ids_out = {r.customer_id for r in held_out.select("customer_id").collect()}
+    assert not ids_fit & ids_out and len(ids_fit | ids_out) == 150 and ids_out
+    model = churn.fit_churn_model(fit_rows, seed=3)
+    report = churn.holdout_quality(model, fit_rows, held_out).collect()
+    assert len(report) == 1
+    r = report[0]
+    scored = model.transform(held_out).select("is_churn", "prediction", churn.churn_probability().alias("p")).collect()
+    labels = [s.is_churn for s in scored]
+    assert (r.train_customers, r.test_customers) == (len(ids_fit), len(ids_out))
+    assert r.test_churn_rate == pytest.approx(sum(labels) / len(labels))
+    assert r.accuracy == pytest.approx(sum(s.prediction == s.is_churn for s in scored) / len(scored))
+    fit_rate = sum(x.is_churn for x in fit_rows.collect()) / len(ids_fit)
+    majority = 1 if fit_rate > 0.5 else 0
+    assert r.baseline_accuracy == pytest.approx(sum(y == majority for y in labels) / len(labels))
+    assert r.area_under_roc == pytest.approx(_brute_force_auc([(s.p, s.is_churn) for s in scored]))
+    # The same split and seed give the same report.
+    again = churn.holdout_quality(churn.fit_churn_model(fit_rows, seed=3), fit_rows, held_out).collect()[0]
+    assert tuple(again) == tuple(r)
+
+
+def test_holdout_separable_churn_is_predicted(spark):
+    """Churners bought once long ago, stayers four times lately: frequency alone
+    separates them, so the held-out customers are all predicted right."""
+    rows, pid = [], 0
+    for c in range(120):
+        old = c % 2 == 0
+        for k in range(1 if old else 4):
+            pid += 1
+            day = dt.date(2025, 1, 1) + dt.timedelta(days=(k if old else 200 + k))
+            rows.append((pid, c, day, Decimal("10.00"), "Lamp", "N", "e@x", None, f"Land{c % 3}"))
+    report = churn_job.holdout_check(spark, spark.createDataFrame(rows, SALES_SCHEMA)).collect()[0]
+    assert report.accuracy == 1.0 and report.area_under_roc == 1.0
+    assert report.train_customers + report.test_customers == 120
+
+
+def test_holdout_with_one_class_has_no_curve(spark):
+    rows = [(i, i, dt.date(2025, 1, 1), Decimal("5.00"), "Lamp", "N", "e@x", None, "Land") for i in range(30)]
+    report = churn_job.holdout_check(spark, spark.createDataFrame(rows, SALES_SCHEMA)).collect()[0]
+    assert report.test_churn_rate == 0.0 and report.area_under_roc is None
+    assert report.accuracy == 1.0 and report.baseline_accuracy == 1.0
