@@ -84,6 +84,31 @@ def serve_monthly_growth(docs: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_first())
 
 
+def serve_top_products(docs: DataFrame, n: int = 10) -> DataFrame:
+    """The product endpoint: the ``n`` products with the highest revenue from
+    the published product collection, ties by product, store id dropped."""
+    d = drop_document_id(docs)
+    served = d.select(
+        "product",
+        nan_to_null(F.col("revenue").cast("double")).alias("revenue"),
+        F.col("purchase_count").cast("bigint"),
+    )
+    return served.orderBy(F.col("revenue").desc_nulls_last(), F.col("product").asc_nulls_last()).limit(n)
+
+
+def serve_customer_stats(docs: DataFrame, n: int = 100) -> DataFrame:
+    """The customer endpoint: the first ``n`` customers by id from the
+    published customer collection, store id dropped."""
+    d = drop_document_id(docs)
+    served = d.select(
+        F.col("customer_id").cast("bigint"),
+        nan_to_null(F.col("total_spend").cast("double")).alias("total_spend"),
+        F.col("purchase_count").cast("bigint"),
+        nan_to_null(F.col("avg_basket").cast("double")).alias("avg_basket"),
+    )
+    return served.orderBy("customer_id").limit(n)
+
+
 def growth_chart_series(served_growth: DataFrame) -> DataFrame:
     """The growth chart's bars: missing growth shown as 0.0 (display only)."""
     return served_growth.select("month", zero_if_null("growth_pct").alias("growth_pct")).orderBy(
@@ -130,3 +155,13 @@ CUSTOMER_LISTING_SQL = f"""
 SELECT customer_id, CAST(total_spend AS DOUBLE) AS total_spend, purchase_count, avg_basket
 FROM ({CUSTOMER_STATS_SQL}) ORDER BY customer_id LIMIT 100
 """
+
+SERVE_TOP_PRODUCTS_SQL = f"""
+SELECT product, CAST(revenue AS DOUBLE) AS revenue, purchase_count FROM ({PRODUCT_STATS_SQL})
+ORDER BY revenue DESC NULLS LAST, product ASC NULLS LAST LIMIT 10
+"""
+
+SERVE_CUSTOMER_STATS_SQL = f"""
+SELECT customer_id, CAST(total_spend AS DOUBLE) AS total_spend, purchase_count, avg_basket
+FROM ({CUSTOMER_STATS_SQL}) ORDER BY customer_id LIMIT 100
+"""

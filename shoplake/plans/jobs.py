@@ -283,6 +283,16 @@ def serve_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.serve_monthly_growth(publish.read_published(spark, lake, store, "monthly_growth"))
 
 
+def serve_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake, store, _ = _published(spark, tables_dir)
+    return serving.serve_top_products(publish.read_published(spark, lake, store, "product_stats"))
+
+
+def serve_customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake, store, _ = _published(spark, tables_dir)
+    return serving.serve_customer_stats(publish.read_published(spark, lake, store, "customer_stats"))
+
+
 def growth_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.growth_chart_series(serve_monthly_growth(spark, tables_dir))
 

@@ -41,6 +41,8 @@ WITH_SQL = [
     (jobs.serve_country_revenue, serving.SERVE_COUNTRY_REVENUE_SQL),
     (jobs.serve_monthly_volume, serving.SERVE_MONTHLY_VOLUME_SQL),
     (jobs.serve_monthly_growth, serving.SERVE_MONTHLY_GROWTH_SQL),
+    (jobs.serve_top_products, serving.SERVE_TOP_PRODUCTS_SQL),
+    (jobs.serve_customer_stats, serving.SERVE_CUSTOMER_STATS_SQL),
     (jobs.growth_chart_series, serving.GROWTH_CHART_SERIES_SQL),
     (jobs.top_countries, serving.TOP_COUNTRIES_SQL),
     (jobs.top_products_share, serving.TOP_PRODUCTS_SHARE_SQL),
@@ -69,6 +71,8 @@ def test_job_matches_sql(spark, tiny, job, sql):
 def test_ordered_serving(spark, tiny):
     assert_matches_sql(jobs.top_countries(spark, tiny), tiny, serving.TOP_COUNTRIES_SQL, ordered=True)
     assert_matches_sql(jobs.serve_monthly_volume(spark, tiny), tiny, serving.SERVE_MONTHLY_VOLUME_SQL, ordered=True)
+    assert_matches_sql(jobs.serve_top_products(spark, tiny), tiny, serving.SERVE_TOP_PRODUCTS_SQL, ordered=True)
+    assert_matches_sql(jobs.serve_customer_stats(spark, tiny), tiny, serving.SERVE_CUSTOMER_STATS_SQL, ordered=True)
 
 
 def test_bronze_copies_every_line_unchanged(spark, tiny):
