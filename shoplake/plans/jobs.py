@@ -235,8 +235,9 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parquet_replace_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write customer statistics to a folder, then product statistics to the
-    same folder twice; the folder ends up holding exactly the products."""
-    s = sales(spark, tables_dir)
+    same folder twice; the folder ends up holding exactly the products.
+    The three writes aggregate the stored silver sales, so cleaning runs once."""
+    s = silver_lake(spark, tables_dir).read(spark, "silver", silver.SALES)
     target = f"{new_run_dir(spark, 'replace')}/table"
     write_replace(marts.customer_stats(s), target)
     write_replace(marts.product_stats(s), target)
