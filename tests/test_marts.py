@@ -111,3 +111,29 @@ def test_growth_chart_shows_missing_growth_as_zero(spark):
     )
     out = [tuple(r) for r in serving.growth_chart_series(served).collect()]
     assert out == [(None, 0.0), ("2025-01-01", 0.0), ("2025-02-01", 100.0)]
+
+
+def test_product_endpoint_orders_by_revenue_then_product(spark):
+    # Made-up published product documents: tied revenues, a NaN revenue, a
+    # NULL product and the store's own id field.
+    docs = spark.createDataFrame(
+        [("a1", f"P{i:02d}", float(i % 4), i) for i in range(14)]
+        + [("a2", None, 3.0, 1), ("a3", "PX", float("nan"), 2)],
+        "_id string, product string, revenue double, purchase_count bigint",
+    )
+    out = serving.serve_top_products(docs).collect()
+    assert "_id" not in out[0].asDict()
+    assert [(r.product, r.revenue) for r in out] == [
+        ("P03", 3.0), ("P07", 3.0), ("P11", 3.0), (None, 3.0),
+        ("P02", 2.0), ("P06", 2.0), ("P10", 2.0),
+        ("P01", 1.0), ("P05", 1.0), ("P09", 1.0),
+    ]
+
+
+def test_customer_endpoint_takes_first_hundred_ids(spark):
+    # Made-up published customer documents in reverse id order, one with a NaN mean basket.
+    rows = [("x", i, float(i), 1, float("nan") if i == 7 else float(i)) for i in range(150, 0, -1)]
+    docs = spark.createDataFrame(rows, "_id string, customer_id bigint, total_spend double, purchase_count bigint, avg_basket double")
+    out = serving.serve_customer_stats(docs).collect()
+    assert [r.customer_id for r in out] == list(range(1, 101))
+    assert out[6].avg_basket is None and "_id" not in out[0].asDict()
