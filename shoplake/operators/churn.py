@@ -34,12 +34,16 @@ def churn_as_of(sales: DataFrame) -> DataFrame:
 def rfm_features(sales: DataFrame) -> DataFrame:
     """Per customer who bought: ``recency`` (days from the last dated purchase
     to the as-of day, NULL if all sales are undated), ``frequency``,
-    ``monetary_sum`` (exact), ``monetary_avg`` and ``country``."""
-    per_customer = sales.groupBy("customer_id").agg(
+    ``monetary_sum`` (exact), ``monetary_avg`` and ``country``.
+
+    Sales carry one customer row per purchase, so ``country`` is fixed per
+    customer and is grouped on rather than aggregated: every aggregate
+    buffer is then fixed-width and Spark plans a hash aggregate, where an
+    aggregate over the text column would sort every sales row first."""
+    per_customer = sales.groupBy("customer_id", "country").agg(
         F.max("purchase_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary_sum"),
-        F.max("country").alias("country"),
     )
     as_of = per_customer.select(F.max("last_purchase")).scalar()
     return per_customer.select(
