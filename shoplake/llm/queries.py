@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import mixing, repeated_lines
+from shoplake.llm import contamination, mixing, quality, repeated_lines, toxicity
 from shoplake.sources.tables import read_table
 
+#: Most labelled documents that the toxicity tagger and the quality model learn from.
+#: Their ids are broadcast: at most 20,000 rows of two numbers.
+TRAINING_DOCUMENTS = 8_000
+TARGET_DOCUMENTS = 20_000
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all documents takes from each, with its source's size and target."""
@@ -19,3 +24,34 @@ def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's lines, the number dropped as repeated elsewhere, and a digest of the text left."""
     kept = repeated_lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies inside passages of benchmark items."""
+    found = contamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score and offending words, learned from two thirds of
+    the labelled documents; the others (``held_out``) are left to measure it by."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where("toxic is not null").where(~held_out)
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id", "toxic")
+    score = toxicity.toxicity_scorer(documents.join(F.broadcast(chosen), "doc_id"), TRAINING_DOCUMENTS)
+    scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.spans")
+
+
+def good_texts(spark: SparkSession, tables_dir: str, documents: DataFrame) -> DataFrame:
+    """Texts of ``documents`` that are labelled as good, at most ``TARGET_DOCUMENTS``."""
+    good = read_table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null")
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS).select("doc_id")
+    return documents.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+
+
+def quality_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents kept when the corpus is resampled towards the texts labelled as good."""
+    documents = read_table(spark, tables_dir, "documents")
+    return quality.resample(documents, good_texts(spark, tables_dir, documents)).select("doc_id", "log_ratio")
