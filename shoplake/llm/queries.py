@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import contamination, mixing, quality, repeated_lines, toxicity
+from shoplake.llm import contamination, mixing, near_duplicates, quality, repeated_lines, repeated_passages, toxicity
 from shoplake.sources.tables import read_table
 
 #: Most labelled documents that the toxicity tagger and the quality model learn from.
 #: Their ids are broadcast: at most 20,000 rows of two numbers.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 6_000
 TARGET_DOCUMENTS = 20_000
 
 
@@ -55,3 +55,13 @@ def quality_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents kept when the corpus is resampled towards the texts labelled as good."""
     documents = read_table(spark, tables_dir, "documents")
     return quality.resample(documents, good_texts(spark, tables_dir, documents)).select("doc_id", "log_ratio")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of nearly equal texts that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur, nearly the same, in an earlier document."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))

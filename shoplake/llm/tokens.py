@@ -108,3 +108,11 @@ def shingles(words: np.ndarray, k: int) -> np.ndarray:
     for i in range(k):
         out = out * np.uint64(BASE) + words[i : len(words) - k + 1 + i]
     return mix(out)
+
+
+def word_arrays(texts: Iterable[str | None], hasher: Hasher) -> Iterator[np.ndarray]:
+    """The hashed words of each text."""
+    for group in groups(texts):
+        tokens = tokenise(group, hasher)
+        for i in range(len(group)):
+            yield tokens.of(i)

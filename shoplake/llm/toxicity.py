@@ -21,7 +21,7 @@ def features(tokens: Tokens, data: np.ndarray, hasher: Hasher) -> np.ndarray:
     an inflected word keeps its stem. One row for each kind of feature."""
     prefix = hasher.prefix(data)
     kinds = [tokens.hashes] + [hasher.stretch(prefix, tokens.starts, np.minimum(tokens.starts + n, tokens.ends)) for n in PREFIXES]
-    return np.stack([(h + np.uint64(i)) % np.uint64(BUCKETS) for i, h in enumerate(kinds)]).astype(np.int64)
+    return np.stack([(h + np.uint64(i)) % np.uint64(BUCKETS) for i, h in enumerate(kinds)]).astype(np.int32)
 
 
 def read_group(group: list[bytes], hasher: Hasher) -> tuple[Tokens, np.ndarray, np.ndarray]:
@@ -166,7 +166,7 @@ def _spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[dict]:
     return [{"start": int(points[a]), "end": int(points[b])} for a, b in zip(starts, ends)]
 
 
-def toxicity_scorer(labelled: DataFrame, max_documents: int = 8_000) -> Callable[[Column | str], Column]:
+def toxicity_scorer(labelled: DataFrame, max_documents: int = 6_000) -> Callable[[Column | str], Column]:
     """A function of a text column that gives ``score`` (0 to 1: how likely the text
     is toxic) and ``spans`` (the offending words, in code points, end exclusive).
 

@@ -22,7 +22,7 @@ def test_junk_goes_and_good_text_stays(spark):
     good, junk = corpus()
     df = frame(spark, [*good, *junk, (1, None, "a"), (2, "", "b"), (None, good[0][1], None)]).selectExpr("*", "'own' log_ratio")
     target = frame(spark, good[:100])
-    kept = resample(df, target)
+    kept = resample(df, target, floor=-0.02, sharpness=1000.0)
     assert kept.columns == df.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted([r[0] for r in good] + [1, 2])
     assert resample(df, target, keep=50).count() == 50
