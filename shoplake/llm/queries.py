@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import contamination, mixing, near_duplicates, quality, repeated_lines, repeated_passages, toxicity
+from shoplake.llm import contamination, mixing, near_duplicates, neighbours, personal_data, quality, repeated_lines, repeated_passages, toxicity
 from shoplake.sources.tables import read_table
 
 #: Most labelled documents that the toxicity tagger and the quality model learn from.
@@ -65,3 +65,16 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that occur, nearly the same, in an earlier document."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: strict matches by kind, a digest of them, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    counts = [personal_data.count_kind("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    digest = F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.as_text(F.concat("base", "added")).alias("spans"))
