@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import contamination, mixing, near_duplicates, neighbours, personal_data, quality, repeated_lines, repeated_passages, toxicity
+from shoplake.llm import contamination, mixing, near_duplicates, neighbours, personal_data, quality, repeated_bytes, repeated_lines, repeated_passages, toxicity
 from shoplake.sources.tables import read_table
 
 #: Most labelled documents that the toxicity tagger and the quality model learn from.
@@ -78,3 +78,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [personal_data.count_kind("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     digest = F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.as_text(F.concat("base", "added")).alias("spans"))
+
+
+def byte_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    kept = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
