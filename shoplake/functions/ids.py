@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import _col, trim_spaces
 
 # An identifier is an optional sign followed by ASCII digits.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_id(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import _col, trim_spaces
 
 # A plain decimal number: sign, digits with an optional point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 

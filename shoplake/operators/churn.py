@@ -106,27 +106,20 @@ def fit_churn_model(
 ) -> PipelineModel:
     """Fit country indexing, feature assembly and a random forest.
 
-    The country index is a categorical feature and ``maxBins`` is raised to
-    the number of country categories plus one, so a data set with more than
-    32 countries does not fail the fit. Spark also caps the bins at the
-    number of training rows; when there are fewer rows than categories the
-    index is passed as an ordinary number instead (one count of the
-    training rows decides).
+    The country index, which follows how common a country is, enters as an
+    ordinary number, however many rows and countries there are. So the
+    forest's bins do not grow with the countries.
     """
     indexer = fit_country_indexer(training)
-    categories = len(indexer.labelsArray[0]) + 1
     assembler = feature_assembler()
     forest = RandomForestClassifier(
         labelCol=label,
         featuresCol="features",
         numTrees=num_trees,
         maxDepth=max_depth,
-        maxBins=max(32, categories + 1),
         seed=seed,
     )
-    indexed = indexer.transform(training)
-    if training.count() < categories:
-        indexed = indexed.withColumn("country_index", F.col("country_index").alias("country_index", metadata={}))
+    indexed = indexer.transform(training).withColumn("country_index", F.col("country_index").alias("country_index", metadata={}))
     vectors = assembler.transform(indexed)
     return PipelineModel(stages=[indexer, assembler, forest.fit(vectors)])
 

@@ -26,11 +26,17 @@ EVENT_FIELDS = ["event_time", "event_type", "user_id", "product", "price"]
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
 
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 _TYPED_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-# Only the corrupt-record field: a type mismatch in a field cannot mark a
-# valid object as corrupt, so this tells objects from everything else.
-_SHAPE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
+# The text in brackets is read as a list of objects without any fields that
+# matter: one element means one object, and nothing before or after it.
+_SHAPE_SCHEMA = T.ArrayType(T.StructType([T.StructField("_", T.StringType())]))
+_SHAPE_OPTIONS = {k: v for k, v in _JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
 # Publishing format of the event time: local ISO text in UTC.
 EVENT_TIME_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -48,8 +54,8 @@ def payload_text(payload: Column | str = "payload") -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object; NULL text gives NULL."""
-    shape = F.from_json(text, _SHAPE_SCHEMA, _JSON_OPTIONS)
-    return F.when(text.isNotNull(), shape.isNotNull() & shape[_CORRUPT].isNull())
+    shape = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _SHAPE_SCHEMA, _SHAPE_OPTIONS)
+    return F.when(text.isNotNull(), F.coalesce((F.size(shape) == 1) & F.get(shape, F.lit(0)).isNotNull(), F.lit(False)))
 
 
 def decode_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFrame:
@@ -63,8 +69,7 @@ def decode_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFr
     text = payload_text()
     parsed = messages.select(*keys, text.alias("_text"), F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS).alias("_j"))
     j = F.col("_j")
-    # The shape check only runs for the few messages the typed parse flags.
-    ok = j.isNotNull() & F.when(j[_CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(F.col("_text")))
+    ok = j.isNotNull() & is_json_object(F.col("_text"))
 
     def field(name: str) -> Column:
         return F.when(ok, j[name])
@@ -75,7 +80,7 @@ def decode_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFr
         field("event_type").alias("event_type"),
         field("user_id").alias("user_id"),
         field("product").alias("product"),
-        field("price").alias("price"),
+        F.nanvl(field("price"), F.lit(None)).alias("price"),  # the text "NaN" is no price
     )
 
 

@@ -25,12 +25,12 @@ def training_frame(spark: SparkSession, sales: DataFrame, days: int = CHURN_DAYS
 
     The forest makes many passes over its input; the reliable checkpoint
     computes the features once, cuts their lineage (a lost executor does not
-    recompute the sales aggregate) and fixes a range partitioning by
-    customer id so a seeded fit sees the same partitions every run.
+    recompute the sales aggregate) and keeps them dealt by a hash of the
+    customer id and sorted, so a seeded fit sees the same partitions every run.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     features = with_churn_label(rfm_features(sales), days)
-    return features.repartitionByRange(parts, "customer_id").sortWithinPartitions("customer_id").checkpoint(eager=True)
+    return features.repartition(parts, "customer_id").sortWithinPartitions("customer_id").checkpoint(eager=True)
 
 
 def score_customers(

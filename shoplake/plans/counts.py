@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 
 def table_counts(
-    spark: SparkSession, tables: Sequence[tuple[tuple[str, ...], str]], names: Sequence[str], fmt: str = "parquet"
+    spark: SparkSession,
+    tables: Sequence[tuple[tuple[str, ...], str]],
+    names: Sequence[str],
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
     """One row per stored table: its labels and ``rows``.
 
@@ -19,7 +23,7 @@ def table_counts(
     """
     out = None
     for labels, path in tables:
-        part = spark.read.format(fmt).load(path).agg(
+        part = spark.read.format(fmt).options(**(options or {})).load(path).agg(
             *[F.lit(v).alias(n) for n, v in zip(names, labels)], F.count(F.lit(1)).alias("rows")
         )
         out = part if out is None else out.unionByName(part)

@@ -23,7 +23,11 @@ LAKE_TABLES = (
 def lake_table_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per bronze, silver and gold table with its row count."""
     return table_counts(
-        spark, [((layer, name), lake.path(layer, name)) for layer, name in LAKE_TABLES], ["layer", "table_name"], lake.fmt
+        spark,
+        [((layer, name), lake.path(layer, name)) for layer, name in LAKE_TABLES],
+        ["layer", "table_name"],
+        lake.fmt,
+        lake.options,
     )
 
 

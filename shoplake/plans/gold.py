@@ -43,7 +43,7 @@ def write_gold_table(spark: SparkSession, lake: Lake, name: str) -> str:
 def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Silver -> gold; one row per gold table with its row count."""
     written = [((name,), write_gold_table(spark, lake, name)) for name in GOLD_TABLES]
-    return table_counts(spark, written, ["table_name"], lake.fmt)
+    return table_counts(spark, written, ["table_name"], lake.fmt, lake.options)
 
 
 # Reference SQL (DuckDB): row counts of the six gold tables.

@@ -46,7 +46,7 @@ def bronze_ingestion(spark: SparkSession, lake: Lake, source_format: str = "parq
     landed = []
     for name in (CUSTOMERS, PURCHASES):
         landed.append(((name,), land_bronze(spark, lake, name, source_format)))
-    return table_counts(spark, landed, ["source"], lake.fmt)
+    return table_counts(spark, landed, ["source"], lake.fmt, lake.options)
 
 
 # Reference SQL (DuckDB): every source line is landed.

@@ -82,7 +82,8 @@ def decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic read as a stream from its first message."""
-    return read_topic_stream(spark, tables_dir, glob=f"{tables.EVENT_MESSAGES}.parquet")
+    # A pattern, so that the table may be one file or a folder of part files.
+    return read_topic_stream(spark, f"{tables_dir.rstrip('/')}/{tables.EVENT_MESSAGES}[.]parquet")
 
 
 # ------------------------------------------------------ bronze and sources
@@ -90,15 +91,12 @@ def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = uploaded_lake(spark, tables_dir)
-    ingest.bronze_ingestion(spark, lake)
-    # Run twice: landing replaces its earlier copy.
     return ingest.bronze_ingestion(spark, lake)
 
 
 def _bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     lake = uploaded_lake(spark, tables_dir)
     ingest.land_bronze(spark, lake, name)
-    ingest.land_bronze(spark, lake, name)
     return lake.read(spark, "bronze", name)
 
 
@@ -132,7 +130,6 @@ def sales_denormalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = uploaded_lake(spark, tables_dir)
     ingest.bronze_ingestion(spark, lake)
-    silver.build_silver(spark, lake)
     return silver.build_silver(spark, lake)
 
 
@@ -207,7 +204,6 @@ def product_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = silver_lake(spark, tables_dir)
-    gold.build_gold(spark, lake)
     return gold.build_gold(spark, lake)
 
 
@@ -395,10 +391,8 @@ def stream_high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _complete_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """What the stream has stored; the schema is given, since it may be no rows."""
+    return spark.read.schema(schema).parquet(out)
 
 
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, count bigint"

@@ -36,7 +36,7 @@ def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
         ((PURCHASES,), write_clean_purchases(lake.read(spark, "bronze", PURCHASES), lake)),
     ]
     written.append(((SALES,), write_sales(spark, lake)))
-    return table_counts(spark, written, ["table_name"], lake.fmt)
+    return table_counts(spark, written, ["table_name"], lake.fmt, lake.options)
 
 
 # Reference SQL (DuckDB): row counts of the three silver tables.

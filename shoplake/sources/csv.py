@@ -18,6 +18,7 @@ def read_csv_text(
     header and every value stays text, leading and trailing spaces included.
     With ``columns`` the schema is declared as that many text columns, which
     also avoids the extra pass over the data that header inspection needs.
+    A quote within a quoted value is doubled, as in standard CSV.
     ``multi_line`` allows quoted values containing line breaks, at the cost
     of reading each file in one task.
     """
@@ -25,6 +26,7 @@ def read_csv_text(
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
         .option("inferSchema", "false")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multi_line).lower())
@@ -42,6 +44,7 @@ def write_csv_text(df: DataFrame, path: str, options: dict | None = None) -> str
         df.write.mode("overwrite")
         .option("header", "true")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .options(**(options or {}))

@@ -37,7 +37,9 @@ class DocumentStore:
     def write(self, docs: DataFrame, collection: str) -> None:
         """Replace the collection with ``docs``; an empty frame empties it."""
         target = self._target(collection)
-        writer = docs.write.format(self.fmt).mode("overwrite").options(**self.options)
+        # A document has every field of its table, null ones too.
+        options = {"ignoreNullFields": "false"} | self.options if self.fmt == "json" else self.options
+        writer = docs.write.format(self.fmt).mode("overwrite").options(**options)
         if "path" in target:
             writer.save(target["path"])
         else:
