@@ -93,12 +93,11 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
                 count = np.array([s["n"] for s in wanted])
                 at = np.repeat([s["first"] for s in wanted], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 hashes = hasher.stretch(prefix, at, at + length).view(np.int64)
-                yield pd.DataFrame({"string": hashes, "row": row, "first": at, "alone": np.repeat([s["alone"] for s in wanted], count)})
+                alone = np.repeat([s["alone"] for s in wanted], count)  # only these need their place
+                yield pd.DataFrame({"string": hashes, "row": np.where(alone, row, 0), "first": np.where(alone, at, 0), "alone": alone})
 
     edges = (
-        texts.select("row", "text")
-        .dropDuplicates(["row"])
-        .join(asked, "row")
+        texts.join(asked, "row")  # takes the same columns as the last join, so that texts are shuffled once
         .mapInPandas(places, "string long, row long, first int, alone boolean")
         .withColumn("copies", F.count("*").over(Window.partitionBy("string")))
         .where("copies > 1 and alone")
