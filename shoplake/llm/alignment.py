@@ -5,6 +5,13 @@ from __future__ import annotations
 import numpy as np
 
 
+def among(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which elements of ``a`` occur in ``b``, which isn't empty. For short arrays this
+    is several times faster than ``numpy.isin``."""
+    ranked = np.sort(b)
+    return ranked[np.minimum(np.searchsorted(ranked, a), len(b) - 1)] == a
+
+
 def common_subsequence(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence that pairs only places at most
     ``band`` apart. One integer holds a row of the alignment, a bit for each place in
@@ -39,6 +46,6 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     tail = int(differ[0]) if len(differ) else short - head
     a, b = a[head : len(a) - tail], b[head : len(b) - tail]
     matched = head + tail
-    if len(a) and len(b) and matched + min(np.isin(a, b).sum(), np.isin(b, a).sum()) >= needed:
+    if len(a) and len(b) and matched + min(among(a, b).sum(), among(b, a).sum()) >= needed:
         matched += common_subsequence(a, b, total - 2 * needed)
     return matched / (total - matched) if matched >= needed else 0.0
