@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.storage import cut_lineage
+from shoplake.llm.storage import stored
+from shoplake.llm.suffixes import SUFFIXES, across_buckets, compare_sorted
 from shoplake.llm.tokens import Hasher
 
 FOUND = "kept binary, n_bytes long, n_removed long, n_spans long"
@@ -53,11 +54,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
     ``n_bytes`` before, ``n_removed`` and ``n_spans`` (runs removed). All strings are
     judged on the texts as given, also ones that overlap.
 
-    Comparing every place of the corpus with every other by sorting would move each
-    byte ``length`` times. So places are first put together in stretches around
-    landmarks that depend on the text alone, about 50 places each. Stretches whose
-    landmark is unique are done, and so are those that occur again as a whole. Only
-    the stretches at the edges of copies are compared place by place.
+    This is done with a sorted array of suffixes: equal strings begin suffixes that
+    stand next to each other. To sort a suffix for every byte would move each byte
+    ``length`` times. So suffixes are first sorted at landmarks, places that depend on
+    the text alone, one for about 50 bytes; their leading tokens are hashes of the
+    landmark and of all bytes around it. A landmark that is unique has nothing to
+    remove, and one whose surroundings occur again is repeated as a whole. Only at
+    the edges of copies, where the surroundings part, suffixes are sorted for every byte.
 
     Null texts count as empty. Each row is a text of its own, so repeated rows repeat
     each other. A task needs about 80 bytes of memory for each byte of its longest text.
@@ -70,20 +73,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             found = [(row, *stretches(as_bytes(text), length, hasher)) for row, text in zip(batch.row, batch.text)]
             if found:
-                columns = {name: np.concatenate([x[i] for x in found]) for i, name in enumerate(("mark", "whole", "first", "n"), 1)}
+                columns = {name: np.concatenate([x[i] for x in found]) for i, name in enumerate(("lead", "then", "first", "n"), 1)}
                 yield pd.DataFrame({"row": np.repeat([x[0] for x in found], [len(x[1]) for x in found]), **columns})
 
-    mark, same = Window.partitionBy("mark"), Window.partitionBy("mark", "whole")
-    met = cut_lineage(
-        texts.select("row", "text")
-        .mapInPandas(outline, "row long, mark long, whole long, first int, n int")
-        .withColumn("open", F.min("whole").over(mark) != F.max("whole").over(mark))
-        .withColumn("copies", F.count("*").over(same))
-        .where("open or copies > 1")
-        .withColumn("turn", F.row_number().over(same.orderBy("row", "first")))
-    )
-    repeated = met.where("copies > 1").select("row", "first", "n")
-    asked = met.where("open and turn = 1").groupBy("row").agg(F.collect_list(F.struct("first", "n", (F.col("copies") == 1).alias("alone"))).alias("stretches"))
+    landmarks = texts.select("row", "text").mapInPandas(outline, SUFFIXES)
+    met = across_buckets(stored(compare_sorted(landmarks), "landmarks"))
+    repeated = met.where("copied").select("row", "first", "n")
+    asked = met.where("parted").groupBy("row").agg(F.collect_list(F.struct("first", "n", (~F.col("copied")).alias("alone"))).alias("stretches"))
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -93,16 +89,12 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
                 count = np.array([s["n"] for s in wanted])
                 at = np.repeat([s["first"] for s in wanted], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 hashes = hasher.stretch(prefix, at, at + length).view(np.int64)
-                alone = np.repeat([s["alone"] for s in wanted], count)  # only these need their place
-                yield pd.DataFrame({"string": hashes, "row": np.where(alone, row, 0), "first": np.where(alone, at, 0), "alone": alone})
-
-    edges = (
-        texts.join(asked, "row")  # takes the same columns as the last join, so that texts are shuffled once
-        .mapInPandas(places, "string long, row long, first int, alone boolean")
-        .withColumn("copies", F.count("*").over(Window.partitionBy("string")))
-        .where("copies > 1 and alone")
-        .select("row", "first", F.lit(1).alias("n"))
-    )
+                alone = np.repeat([s["alone"] for s in wanted], count)  # only these have to be found again
+                yield pd.DataFrame({"lead": hashes, "then": 0, "row": np.where(alone, row, 0), "first": at, "n": alone.astype(np.int32)})
+
+    # Takes the same columns of the texts as the last join, so that these are shuffled once.
+    strings = texts.join(asked, "row").mapInPandas(places, SUFFIXES)
+    edges = across_buckets(compare_sorted(strings)).where("copied").select("row", "first", "n")
     covered = repeated.union(edges).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("covered"))
 
     @F.pandas_udf(FOUND)

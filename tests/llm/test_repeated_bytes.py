@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from shoplake.llm.repeated_bytes import remove_repeated_bytes
 from tests.llm.corpora import frame, sentence
 
@@ -21,7 +23,17 @@ def plain(rows, length=200):
     return sorted(out, key=str)
 
 
-def test_matches_plain_version(spark):
+@pytest.fixture(params=["true", "false"])
+def coalesced(spark, request):
+    """Small tables in one bucket, or in as many as large ones, so that copies lie on both sides of a boundary."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_matches_plain_version(spark, coalesced):
     rng = random.Random(11)
     source = [sentence(rng, 150) for _ in range(6)]
     rows = []
