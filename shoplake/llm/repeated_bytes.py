@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.storage import stored
-from shoplake.llm.suffixes import SUFFIXES, across_buckets, compare_sorted
+from shoplake.llm.suffixes import ORDER, SUFFIXES, Splitters, across_buckets, compare_sorted
 from shoplake.llm.tokens import Hasher
 
+#: About how many documents are sampled to deal the suffixes evenly. They don't bear on the result.
+SAMPLE_DOCUMENTS = 5_000
+#: Strings that a task hands on at once.
+MOST_STRINGS = 1 << 20
 FOUND = "kept binary, n_bytes long, n_removed long, n_spans long"
 
 
@@ -44,6 +49,12 @@ def stretches(data: np.ndarray, length: int, hasher: Hasher) -> tuple[np.ndarray
     return marks[place[first]].view(np.int64), whole.view(np.int64), first, count
 
 
+def as_suffixes(strings: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Hashes, rows, places and weights of strings, as suffixes with a single token."""
+    lead, row, first, n = map(np.concatenate, zip(*strings))
+    return pd.DataFrame({"lead": lead, "then": 0, "row": row, "first": first, "n": n.astype(np.int32)})
+
+
 def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
@@ -68,44 +79,53 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
-    def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def outline(splitters: Splitters | None, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
         for batch in batches:
-            found = [(row, *stretches(as_bytes(text), length, hasher)) for row, text in zip(batch.row, batch.text)]
+            found = [stretches(as_bytes(text), length, hasher) for text in batch.text]
             if found:
-                columns = {name: np.concatenate([x[i] for x in found]) for i, name in enumerate(("lead", "then", "first", "n"), 1)}
-                yield pd.DataFrame({"row": np.repeat([x[0] for x in found], [len(x[1]) for x in found]), **columns})
-
-    landmarks = texts.select("row", "text").mapInPandas(outline, SUFFIXES)
+                lead, then, first, n = map(np.concatenate, zip(*found))
+                row = np.repeat(batch.row.to_numpy(), [len(x[0]) for x in found])
+                bucket = splitters.bucket(lead, then, row, first) if splitters else 0
+                yield pd.DataFrame({"lead": lead, "then": then, "row": row, "first": first, "n": n, "bucket": bucket})
+
+    dealt = f"{SUFFIXES}, bucket int"
+    some = texts.select("row", "text").sample(min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count())), seed=0)
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = Splitters(some.mapInPandas(partial(outline, None), dealt), buckets)
+    landmarks = texts.select("row", "text").mapInPandas(partial(outline, splitters), dealt).repartitionById(buckets, "bucket").drop("bucket")
     met = across_buckets(stored(compare_sorted(landmarks), "landmarks"))
     repeated = met.where("copied").select("row", "first", "n")
     asked = met.where("parted").groupBy("row").agg(F.collect_list(F.struct("first", "n", (~F.col("copied")).alias("alone"))).alias("stretches"))
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = Hasher()
+        hasher, found, size = Hasher(), [], 0
         for batch in batches:
-            for row, text, wanted in zip(batch.row, batch.text, batch.stretches):
+            for row, text, firsts, counts, alone in zip(batch.row, batch.text, batch["first"], batch.n, batch.alone):
                 prefix = hasher.prefix(as_bytes(text))
-                count = np.array([s["n"] for s in wanted])
-                at = np.repeat([s["first"] for s in wanted], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                hashes = hasher.stretch(prefix, at, at + length).view(np.int64)
-                alone = np.repeat([s["alone"] for s in wanted], count)  # only these have to be found again
-                yield pd.DataFrame({"lead": hashes, "then": 0, "row": np.where(alone, row, 0), "first": at, "n": alone.astype(np.int32)})
+                at = np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                alone = np.repeat(alone, counts)  # only these have to be found again
+                found.append((hasher.stretch(prefix, at, at + length).view(np.int64), np.where(alone, row, 0), at, alone))
+                size += len(at)
+                if size > MOST_STRINGS:
+                    yield as_suffixes(found)
+                    found, size = [], 0
+        if found:
+            yield as_suffixes(found)
 
     # Takes the same columns of the texts as the last join, so that these are shuffled once.
-    strings = texts.join(asked, "row").mapInPandas(places, SUFFIXES)
-    edges = across_buckets(compare_sorted(strings)).where("copied").select("row", "first", "n")
+    strings = texts.join(asked, "row").select("doc_id", "row", "text", "stretches.first", "stretches.n", "stretches.alone").mapInPandas(places, SUFFIXES)
+    edges = across_buckets(compare_sorted(strings.repartitionByRange(*ORDER))).where("copied").select("row", "first", "n")
     covered = repeated.union(edges).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("covered"))
 
     @F.pandas_udf(FOUND)
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for some, covers in batches:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for some, firsts, counts in batches:
             out = []
-            for text, runs in zip(some, covers):
+            for text, first, n in zip(some, firsts, counts):
                 data = as_bytes(text)
                 change = np.zeros(len(data) + 1, np.int64)
-                if runs is not None:
-                    first, n = np.array([r["first"] for r in runs]), np.array([r["n"] for r in runs])
+                if first is not None:
                     np.add.at(change, first, 1)
                     np.add.at(change, first + n - 1 + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
@@ -113,4 +133,4 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
                 out.append((data[~gone].tobytes(), len(data), int(gone.sum()), int(spans)))
             yield pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.join(covered, "row", "left").select("doc_id", cut("text", "covered").alias("found")).select("doc_id", "found.*")
+    return texts.join(covered, "row", "left").select("doc_id", cut("text", "covered.first", "covered.n").alias("found")).select("doc_id", "found.*")

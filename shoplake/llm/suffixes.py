@@ -41,18 +41,39 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield flagged(waiting, done, True)
 
 
-def compare_sorted(suffixes: DataFrame) -> DataFrame:
-    """Those of ``suffixes`` (columns as in SUFFIXES) that have a neighbour in sorted
-    order with the same tokens (``copied``) or with the same first token only
-    (``parted``), and the first and last of each bucket (``edge``), for which
-    ``across_buckets`` has to decide. Suffixes of weight 0 are compared but not given.
-
-    Spark samples the splitters that deal the suffixes into buckets. Where a suffix
-    stands is part of the order, so a string with very many copies spreads over
-    several buckets.
-    """
-    buckets = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    return buckets.mapInPandas(_compare, f"{SUFFIXES}, copied boolean, parted boolean, edge boolean")
+class Splitters:
+    """What parts the sorted suffixes into buckets: evenly chosen ones from a sample. Where
+    a suffix stands is part of the order, so very many equal ones spread over several buckets."""
+
+    def __init__(self, sample: DataFrame, buckets: int, for_each: int = 100) -> None:
+        chosen = sample.select(*ORDER).orderBy(F.xxhash64("row", "first"), "row", "first").limit(buckets * for_each)
+        rows = sorted(tuple(r) for r in chosen.collect())
+        self.buckets = buckets
+        self.columns = np.array([rows[len(rows) * i // buckets] for i in range(1, buckets)] if rows else [], np.int64).reshape(-1, 4).T
+
+    def bucket(self, *suffixes: np.ndarray) -> np.ndarray:
+        """The bucket of each suffix, given by the columns of ORDER."""
+        leads = self.columns[0]
+        at = np.searchsorted(leads, suffixes[0], "left")
+        ties = np.flatnonzero(np.searchsorted(leads, suffixes[0], "right") > at)
+        for lead in np.unique(suffixes[0][ties]):
+            same = ties[suffixes[0][ties] == lead]
+            for splitter in self.columns[:, leads == lead].T:
+                after = np.zeros(len(same), bool)
+                for value, column in zip(splitter[::-1], suffixes[::-1]):
+                    after = (column[same] > value) | (column[same] == value) & after
+                at[same] += after
+        return at.astype(np.int32)
+
+
+def compare_sorted(buckets: DataFrame) -> DataFrame:
+    """Those suffixes (columns as in SUFFIXES) that have a neighbour in sorted order with
+    the same tokens (``copied``) or with the same first token only (``parted``), and the
+    first and last of each bucket (``edge``), for which ``across_buckets`` has to decide.
+    Suffixes of weight 0 are compared but not given. The partitions given are the
+    buckets: each holds a range of the order."""
+    compared = f"{SUFFIXES}, copied boolean, parted boolean, edge boolean"
+    return buckets.sortWithinPartitions(*ORDER).mapInPandas(_compare, compared)
 
 
 def across_buckets(compared: DataFrame) -> DataFrame:
