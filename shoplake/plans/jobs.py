@@ -244,20 +244,22 @@ def parquet_replace_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- serving
 
 
-def _published(spark: SparkSession, tables_dir: str) -> tuple[Lake, DocumentStore, DataFrame]:
+def publish_gold_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = gold_lake(spark, tables_dir)
-    store = DocumentStore(root=f"{lake.root}/documents")
-    counts = publish.publish_gold(spark, lake, store)
-    return lake, store, counts
+    return publish.publish_gold(spark, lake, DocumentStore(root=f"{lake.root}/documents"))
 
 
-def publish_gold_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, tables_dir)[2]
+def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One gold table's documents, read back. Only that table is built and published."""
+    lake = silver_lake(spark, tables_dir)
+    gold.write_gold_table(spark, lake, name)
+    store = DocumentStore(root=f"{lake.root}/documents")
+    publish.publish_table(spark, lake, store, name)
+    return publish.read_published(spark, lake, store, name)
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake, store, _ = _published(spark, tables_dir)
-    docs = publish.read_published(spark, lake, store, "monthly_growth")
+    docs = _published(spark, tables_dir, "monthly_growth")
     return docs.select(
         F.col("month").cast("string"),
         F.col("revenue").cast("double"),
@@ -266,28 +268,23 @@ def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serve_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake, store, _ = _published(spark, tables_dir)
-    return serving.serve_country_revenue(publish.read_published(spark, lake, store, "revenue_by_country"))
+    return serving.serve_country_revenue(_published(spark, tables_dir, "revenue_by_country"))
 
 
 def serve_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake, store, _ = _published(spark, tables_dir)
-    return serving.serve_monthly_volume(publish.read_published(spark, lake, store, "monthly_volume"))
+    return serving.serve_monthly_volume(_published(spark, tables_dir, "monthly_volume"))
 
 
 def serve_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake, store, _ = _published(spark, tables_dir)
-    return serving.serve_monthly_growth(publish.read_published(spark, lake, store, "monthly_growth"))
+    return serving.serve_monthly_growth(_published(spark, tables_dir, "monthly_growth"))
 
 
 def serve_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake, store, _ = _published(spark, tables_dir)
-    return serving.serve_top_products(publish.read_published(spark, lake, store, "product_stats"))
+    return serving.serve_top_products(_published(spark, tables_dir, "product_stats"))
 
 
 def serve_customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake, store, _ = _published(spark, tables_dir)
-    return serving.serve_customer_stats(publish.read_published(spark, lake, store, "customer_stats"))
+    return serving.serve_customer_stats(_published(spark, tables_dir, "customer_stats"))
 
 
 def growth_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:

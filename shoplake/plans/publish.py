@@ -11,6 +11,13 @@ from shoplake.sources.documents import DocumentStore, to_documents
 from shoplake.sources.lake import Lake
 
 
+def publish_table(spark: SparkSession, lake: Lake, store: DocumentStore, name: str) -> DataFrame:
+    """Replace one collection with its gold table; returns the documents' frame."""
+    docs = to_documents(lake.read(spark, "gold", name))
+    store.write(docs, name)
+    return docs
+
+
 def publish_gold(spark: SparkSession, lake: Lake, store: DocumentStore, tables=GOLD_TABLES) -> DataFrame:
     """Replace each collection with its gold table; one row per collection
     with the number of documents.
@@ -21,8 +28,7 @@ def publish_gold(spark: SparkSession, lake: Lake, store: DocumentStore, tables=G
     """
     out = None
     for name in tables:
-        docs = to_documents(lake.read(spark, "gold", name))
-        store.write(docs, name)
+        docs = publish_table(spark, lake, store, name)
         part = store.read(spark, name, docs.schema).agg(
             F.lit(name).alias("collection"), F.count(F.lit(1)).alias("documents")
         )
