@@ -43,8 +43,8 @@ def run_batch_flow(
     Every table is replaced whole, so running the flow again over the same
     exports leaves identical tables.
     """
-    upload_source(customers_export, lake, CUSTOMERS)
-    upload_source(purchases_export, lake, PURCHASES)
+    upload_source(customers_export, lake, CUSTOMERS, source_format)
+    upload_source(purchases_export, lake, PURCHASES, source_format)
     bronze_ingestion(spark, lake, source_format)
     build_silver(spark, lake)
     build_gold(spark, lake)

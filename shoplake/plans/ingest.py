@@ -12,23 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.counts import table_counts
-from shoplake.sources.csv import read_csv_text
+from shoplake.sources.csv import read_csv_text, write_csv_text
 from shoplake.sources.lake import Lake
 
 CUSTOMERS = "customers"
 PURCHASES = "purchases"
 
 
-def upload_source(export: DataFrame, lake: Lake, name: str) -> str:
+def upload_source(export: DataFrame, lake: Lake, name: str, source_format: str = "parquet") -> str:
     """Store a raw export in the ``sources`` layer, replacing an earlier one."""
+    if source_format == "csv":
+        return write_csv_text(export, lake.path("sources", name), lake.options)
     return lake.write(export, "sources", name)
 
 
 def read_source(spark: SparkSession, lake: Lake, name: str, source_format: str = "parquet", columns=None) -> DataFrame:
-    """A source as a table of text columns, with ``source_file``."""
+    """A source as a table of text columns, with ``source_file``.
+
+    Values in CSV files may hold line breaks, so each such file is read by one task: keep
+    large exports in many files. An empty CSV value is read as null."""
     path = lake.path("sources", name)
     if source_format == "csv":
-        df = read_csv_text(spark, path, columns=columns, options=lake.options)
+        df = read_csv_text(spark, path, columns=columns, multi_line=True, options=lake.options)
     else:
         df = spark.read.format(source_format).options(**lake.options).load(path)
     text = [F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shoplake.plans import inventory, publish
+from shoplake.plans.flow import LAKE_TABLES, run_batch_flow
+from shoplake.sources import tables
 from shoplake.sources.csv import read_csv_text, write_csv_text
 from shoplake.sources.documents import DocumentStore, drop_document_id, to_documents
 from shoplake.sources.lake import Lake
@@ -82,3 +84,22 @@ def test_publish_fails_on_a_missing_table(spark, scratch):
 def test_file_store_needs_a_root():
     with pytest.raises(ValueError):
         DocumentStore().write(None, "x")
+
+
+def test_csv_exports_give_the_same_lake_as_parquet(spark, scratch):
+    # Made up for the test: quotes, commas, line breaks and missing values.
+    customers = spark.createDataFrame(
+        [("1", 'Ann "A", b', "a@x.org", "2024-01-05", "Peru"), ("2", "Bo\nLi", "b@x.org", "2024-02-05", None), ("3", None, None, None, " Chad ")],
+        ", ".join(f"{c} string" for c in tables.CUSTOMER_EXPORT_COLUMNS),
+    )
+    purchases = spark.createDataFrame(
+        [("10", "1", "2025-01-05 10:00:00", "5.00", 'a "b", c'), ("11", "2", "2025-02-05 10:00:00", "7.50", "d\ne"), ("12", "2", None, None, "f")],
+        ", ".join(f"{c} string" for c in tables.PURCHASE_EXPORT_COLUMNS),
+    )
+    lakes = {fmt: Lake(f"{scratch}/{fmt}") for fmt in ("parquet", "csv")}
+    for fmt, lake in lakes.items():
+        run_batch_flow(spark, lake, customers, purchases, source_format=fmt)
+    for layer, name in LAKE_TABLES:
+        rows = [sorted(map(str, lake.read(spark, layer, name).drop("source_file").collect())) for lake in lakes.values()]
+        assert rows[0] == rows[1], (layer, name)
+    assert lakes["csv"].read(spark, "silver", "sales").count() == 2
