@@ -40,8 +40,8 @@ def ordered_minimums(grams: np.ndarray, sketches: int, length: int) -> np.ndarra
 
 
 def sketch(documents: DataFrame, sketches: int, length: int) -> DataFrame:
-    """``doc_id, k1, k2, sketch`` of each document with words; documents with the same
-    words have the same two keys."""
+    """``doc_id, k1, k2, n, sketch`` of each document with words; documents with the same
+    words have the same two keys. ``n`` counts the shingles."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -51,24 +51,39 @@ def sketch(documents: DataFrame, sketches: int, length: int) -> DataFrame:
                 if len(words):
                     up = powers(BASE, len(words))
                     keys = mix(np.array([(words * up).sum(dtype=np.uint64), (mix(words) * up).sum(dtype=np.uint64)]))
-                    rows.append((doc_id, *keys.view(np.int64).tolist(), ordered_minimums(shingles(words, SHINGLE_WORDS), sketches, length).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "k1", "k2", "sketch"])
+                    grams = shingles(words, SHINGLE_WORDS)
+                    rows.append((doc_id, *keys.view(np.int64).tolist(), len(grams), ordered_minimums(grams, sketches, length).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "k1", "k2", "n", "sketch"])
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(work, "doc_id long, k1 long, k2 long, sketch array<long>")
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(work, "doc_id long, k1 long, k2 long, n int, sketch array<long>")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``id, leader`` of ``texts (id, sketch)`` that share a sketch number.
-
-    Each text is held against the smallest id among those with the same number, and
-    among those that have the next number in common too, which are closer still. So
-    the pairs grow with the texts, not with the square of a group of copies.
-    """
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket, id, n, size, leader`` of ``texts (id, n, sketch)`` that share a sketch
+    number, or two that follow one another: texts with both in common are closer still.
+    The leader is the smallest id of the ``size`` texts in a bucket."""
     one = F.transform("sketch", lambda x, i: F.xxhash64(i, x))
     two = F.transform("sketch", lambda x, i: F.xxhash64(i, x, F.get("sketch", (i + 1) % F.size("sketch"))))
-    buckets = texts.select("id", F.explode(F.concat(one, two)).alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("last > leader").drop("last")
-    return buckets.join(leaders, "bucket").where("id != leader").select("id", "leader").distinct()
+    buckets = texts.select("id", "n", F.explode(F.concat(one, two)).alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader")).where("size > 1")
+    return buckets.join(shared, "bucket")
+
+
+def unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` that hold more than one class, with the ``root`` of each text."""
+    members = buckets.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.join(mixed.select("bucket"), "bucket")
+
+
+def further_candidates(members: DataFrame, leaders: int, least: float) -> DataFrame:
+    """Pairs ``id, leader`` from different classes: about ``leaders`` texts of each bucket,
+    or all if it has no more, with every other one there. Pairs whose lengths alone rule
+    out the similarity ``least`` are left out."""
+    members = members.drop("leader")
+    leading = members.where(F.pmod(F.xxhash64("id"), "size") < leaders).select("bucket", F.col("id").alias("leader"), F.col("n").alias("m"), F.col("root").alias("class"))
+    close = F.least("n", "m") >= least * F.greatest("n", "m") - 1e-6
+    return members.join(leading, "bucket").where((F.col("root") != F.col("class")) & close).select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct()
 
 
 def near_duplicates(documents: DataFrame, least: float = 0.8, sketches: int = 24, length: int = 4) -> DataFrame:
@@ -78,16 +93,22 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, sketches: int = 24
 
     Two texts are nearly the same if, aligned in order, at least ``least`` of their
     five-word shingles agree. Order MinHash finds the pairs to align; a pair that just
-    reaches 0.8 is missed about three times in a million. Documents with the same
+    reaches 0.8 shares no number about three times in a million. Documents with the same
     words are handled as one text.
 
+    Texts with a common number are first held against one of them, which joins most
+    copies. Where several classes remain, more and more texts take that part, until each
+    two texts with a common number are in one class or have been aligned.
+
     Documents without words (null texts too) are alone in their class. Rows without a
     ``doc_id`` have a null class. Rows with one id and different texts join their classes.
     Other columns are ignored.
     """
     sketched = cut_lineage(sketch(documents, sketches, length))
-    texts = cut_lineage(sketched.groupBy("k1", "k2").agg(F.min(F.struct(F.col("doc_id").alias("id"), "sketch")).alias("text")).select("k1", "k2", "text.*"))
-    words = documents.where("doc_id is not null").select("doc_id", "text")
+    texts = cut_lineage(sketched.groupBy("k1", "k2").agg(F.min(F.struct(F.col("doc_id").alias("id"), "n", "sketch")).alias("text")).select("k1", "k2", "text.*"))
+    buckets = cut_lineage(shared_buckets(texts))
+    # Only the texts that share a bucket are shuffled again for each set of pairs.
+    words = cut_lineage(documents.select("doc_id", "text").join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     @F.pandas_udf("double")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -96,13 +117,23 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, sketches: int = 24
             pairs = zip(word_arrays(a, hasher), word_arrays(b, hasher))
             yield pd.Series([similarity(shingles(x, SHINGLE_WORDS), shingles(y, SHINGLE_WORDS), least) for x, y in pairs], dtype=float)
 
-    pairs = cut_lineage(candidates(texts))
-    links = (
-        pairs.join(words.select(F.col("doc_id").alias("id"), F.col("text").alias("a")), "id")
-        .join(words.select(F.col("doc_id").alias("leader"), F.col("text").alias("b")), "leader")
-        .where(alike("a", "b") >= least)
-        .select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    )
-    same_id = sketched.join(texts, ["k1", "k2"]).select("doc_id", "id")
-    roots = connected_components(links.union(same_id))
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(words.select(F.col("doc_id").alias("id"), F.col("text").alias("a")), "id")
+            .join(words.select(F.col("doc_id").alias("leader"), F.col("text").alias("b")), "leader")
+            .where(alike("a", "b") >= least)
+            .select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        )
+
+    # Most copies hang on the smallest id of a bucket.
+    pairs = tried = cut_lineage(buckets.where("id != leader").select("id", "leader").distinct())
+    links, leaders = sketched.join(texts, ["k1", "k2"]).select("doc_id", "id"), 1
+    while True:
+        roots = connected_components(verified(pairs).union(links))
+        buckets = cut_lineage(unsettled(buckets, roots))
+        if leaders >= (buckets.agg(F.max("size")).first()[0] or 0):
+            break
+        leaders *= 8
+        pairs = cut_lineage(further_candidates(buckets, leaders, least).join(tried, ["id", "leader"], "left_anti"))
+        links, tried = roots, tried.union(pairs)
     return documents.select("doc_id").join(roots, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))

@@ -68,5 +68,22 @@ def test_matches_all_pairs_and_odd_rows(spark):
     assert {r.doc_id: r.class_id for r in got} == roots(ids, links) | {None: None}
 
 
+def test_copies_that_are_less_like_the_first_text_are_grouped(spark):
+    rng = random.Random(8)
+    template, rows = sentence(rng, 1000).split(), []
+    for family in range(100):  # each fills in the template in its own way
+        places = rng.sample(range(2, 1000, 5), 25)
+        for copy in (places[3:14], places[14:]):
+            words = list(template)
+            for at in places[:3] + copy:
+                words[at] = f"own{family}" if at in places[:3] else f"copy{len(rows)}"
+            rows.append((len(rows), " ".join(words), "a"))
+    grams = [shingles(w, 5) for w in word_arrays([r[1] for r in rows], Hasher())]
+    links = [(a, b) for b in range(len(rows)) for a in range(b) if similarity(grams[a], grams[b], 0.8)]
+    wanted = roots(range(len(rows)), links)
+    assert len(set(wanted.values())) > 20
+    assert {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()} == wanted
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
