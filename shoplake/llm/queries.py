@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import contamination, mixing, near_duplicates, neighbours, personal_data, quality, repeated_bytes, repeated_lines, repeated_passages, toxicity
+from shoplake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from shoplake.sources.tables import read_table
 
 #: Most labelled documents that the toxicity tagger and the quality model learn from.
@@ -13,6 +14,15 @@ from shoplake.sources.tables import read_table
 TRAINING_DOCUMENTS = 6_000
 TARGET_DOCUMENTS = 20_000
 
+#: Which sites to crawl, as far as it is settled.
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all documents takes from each, with its source's size and target."""
@@ -84,3 +94,8 @@ def byte_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
     kept = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by a rule or by the trees."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
