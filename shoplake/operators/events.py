@@ -25,18 +25,12 @@ PAYLOAD_SCHEMA = T.StructType(
 EVENT_FIELDS = ["event_time", "event_type", "user_id", "product", "price"]
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
 
-_CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-_TYPED_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-# The text in brackets is read as a list of objects without any fields that
-# matter: one element means one object, and nothing before or after it.
-_SHAPE_SCHEMA = T.ArrayType(T.StructType([T.StructField("_", T.StringType())]))
-_SHAPE_OPTIONS = {k: v for k, v in _JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+# The payload is read as the first element of a list that ends with a digest of the
+# payload. Only a single JSON object gives exactly these two elements: text after the
+# object, even a bracket that closes the list, changes or loses the second one.
+_END = "_end"
+_LIST_SCHEMA = T.ArrayType(T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_END, T.LongType())]))
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Publishing format of the event time: local ISO text in UTC.
 EVENT_TIME_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -52,45 +46,47 @@ def payload_text(payload: Column | str = "payload") -> Column:
     return c.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; NULL text gives NULL."""
-    shape = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _SHAPE_SCHEMA, _SHAPE_OPTIONS)
-    return F.when(text.isNotNull(), F.coalesce((F.size(shape) == 1) & F.get(shape, F.lit(0)).isNotNull(), F.lit(False)))
+def with_event(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``_event``: the fields of the payload, NULL unless it is a single
+    JSON object. The payload is parsed once, also where a later filter on the fields
+    would otherwise be moved before the parsing: ``explode`` keeps it behind."""
+    text = payload_text()
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    parsed = messages.withColumn("_list", F.from_json(listed, _LIST_SCHEMA, _JSON_OPTIONS))
+    whole = (F.size("_list") == 2) & (F.get("_list", F.lit(1))[_END] == F.xxhash64(text))
+    return parsed.select(*messages.columns, F.explode_outer(F.when(whole, F.slice("_list", 1, 1))).alias("_event"))
 
 
 def decode_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFrame:
     """One typed event per message, retries and bad payloads included.
 
-    The payload (UTF-8 JSON) is read with the declared schema; extra fields
-    are ignored and a field of the wrong JSON type gives NULL for that field
-    only. A NULL payload or one that is not a single JSON object gives NULL
-    in all five fields. ``event_time`` reads the local ISO text as UTC.
+    The payload (UTF-8 JSON) is read with the declared schema; extra fields are
+    ignored. A number field that holds anything else is NULL on its own; a text
+    field that holds another JSON value gives that value's JSON text. A NULL
+    payload or one that is not a single JSON object gives NULL in all five
+    fields. ``event_time`` reads the local ISO text as UTC.
     """
-    text = payload_text()
-    parsed = messages.select(*keys, text.alias("_text"), F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS).alias("_j"))
-    j = F.col("_j")
-    ok = j.isNotNull() & is_json_object(F.col("_text"))
-
-    def field(name: str) -> Column:
-        return F.when(ok, j[name])
-
-    return parsed.select(
+    return with_event(messages).select(
         *keys,
-        parse_event_time(field("timestamp")).alias("event_time"),
-        field("event_type").alias("event_type"),
-        field("user_id").alias("user_id"),
-        field("product").alias("product"),
-        F.nanvl(field("price"), F.lit(None)).alias("price"),  # the text "NaN" is no price
+        parse_event_time("_event.timestamp").alias("event_time"),
+        "_event.event_type",
+        "_event.user_id",
+        "_event.product",
+        F.nanvl("_event.price", F.lit(None)).alias("price"),  # the text "NaN" is no price
     )
 
 
+def distinct_events(messages: DataFrame) -> DataFrame:
+    """The events of a stored topic, each once: messages with byte-equal payloads are
+    retries of one event."""
+    return decode_events(messages.select("payload").distinct(), keys=[])
+
+
 def corrupt_event_records(messages: DataFrame) -> DataFrame:
     """Messages whose payload is present but is not one JSON object
     (truncated or malformed JSON, plain text, empty, an array)."""
-    text = payload_text()
-    return messages.select(*MESSAGE_KEYS, text.alias("payload_text")).where(
-        F.col("payload_text").isNotNull() & ~is_json_object(F.col("payload_text"))
-    )
+    corrupt = with_event(messages).where("payload is not null and _event is null")
+    return corrupt.select(*MESSAGE_KEYS, payload_text().alias("payload_text"))
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -156,10 +152,10 @@ SELECT msg_partition, msg_offset,
   CASE WHEN ok AND json_type(t, '$.timestamp') = 'VARCHAR'
         AND regexp_matches(json_extract_string(t, '$.timestamp'), '{EVENT_TIME_PATTERN}')
        THEN TRY_CAST(replace(json_extract_string(t, '$.timestamp'), 'T', ' ') AS TIMESTAMP) END AS event_time,
-  CASE WHEN ok AND json_type(t, '$.event_type') = 'VARCHAR' THEN json_extract_string(t, '$.event_type') END AS event_type,
+  CASE WHEN ok THEN json_extract_string(t, '$.event_type') END AS event_type,
   CASE WHEN ok AND json_type(t, '$.user_id') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(json_extract(t, '$.user_id') AS BIGINT) END AS user_id,
-  CASE WHEN ok AND json_type(t, '$.product') = 'VARCHAR' THEN json_extract_string(t, '$.product') END AS product,
+  CASE WHEN ok THEN json_extract_string(t, '$.product') END AS product,
   CASE WHEN ok AND json_type(t, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
        THEN CAST(json_extract(t, '$.price') AS DOUBLE) END AS price
 FROM o
@@ -167,6 +163,13 @@ FROM o
 
 EVENT_DECODING_SQL = _DECODED_SQL
 
+# Each event once: of messages with equal payloads, any one.
+DISTINCT_EVENTS_SQL = f"""
+SELECT event_time, event_type, user_id, product, price
+FROM ({_DECODED_SQL}) JOIN (SELECT min((msg_partition, msg_offset)) AS f FROM event_messages WHERE payload IS NOT NULL GROUP BY payload)
+  ON f = (msg_partition, msg_offset)
+"""
+
 EVENT_CORRUPT_RECORDS_SQL = """
 WITH m AS (SELECT msg_partition, msg_offset, decode(payload) AS payload_text FROM event_messages)
 SELECT * FROM m WHERE payload_text IS NOT NULL

@@ -6,6 +6,7 @@
   and every window stays in state; ``start_watermarked_counts`` bounds the
   state for long runs by dropping events later than the watermark.
 
+Each can write to the console instead of a table (``fmt="console"``), in full width.
 Every query takes its checkpoint location from the caller; offsets, state
 and the commit log live there, so a stopped query resumes after its last
 committed micro-batch.
@@ -30,7 +31,7 @@ from shoplake.operators.events import (
     traffic_spikes,
     window_counts,
 )
-from shoplake.streaming.sinks import replace_table_each_batch, with_trigger
+from shoplake.streaming.sinks import start_append, start_complete
 
 ALERT_COLUMNS = ["msg_partition", "msg_offset", "event_time", "event_type", "user_id", "product", "price"]
 
@@ -46,24 +47,7 @@ def start_high_value_alerts(
 ) -> StreamingQuery:
     """Append an alert row per purchase priced above ``min_price``."""
     alerts = high_value_alerts(decode_events(messages), min_price=min_price).select(*ALERT_COLUMNS)
-    writer = (
-        alerts.writeStream.queryName(name)
-        .outputMode("append")
-        .format(fmt)
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
-
-
-def _start_complete(result: DataFrame, sink_path: str, checkpoint: str, trigger, name: str) -> StreamingQuery:
-    writer = (
-        result.writeStream.queryName(name)
-        .outputMode("complete")
-        .foreachBatch(replace_table_each_batch(sink_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
+    return start_append(alerts, sink_path, checkpoint, trigger, name, fmt)
 
 
 def start_window_counts(
@@ -72,11 +56,12 @@ def start_window_counts(
     checkpoint: str,
     length: str = WINDOW_LENGTH,
     trigger: dict | None = None,
+    fmt: str = "parquet",
     name: str = "window_counts",
 ) -> StreamingQuery:
     """Complete-mode counts per window and event type, no watermark."""
     counts = window_counts(decode_events(messages), length)
-    return _start_complete(counts, sink_path, checkpoint, trigger, name)
+    return start_complete(counts, sink_path, checkpoint, trigger, name, fmt)
 
 
 def start_traffic_spikes(
@@ -86,12 +71,13 @@ def start_traffic_spikes(
     length: str = WINDOW_LENGTH,
     min_count: int = SPIKE_MIN_COUNT,
     trigger: dict | None = None,
+    fmt: str = "parquet",
     name: str = "traffic_spikes",
 ) -> StreamingQuery:
     """Complete-mode windows whose count exceeds ``min_count``, including
     windows pushed over it by late events."""
     spikes = traffic_spikes(window_counts(decode_events(messages), length), min_count)
-    return _start_complete(spikes, sink_path, checkpoint, trigger, name)
+    return start_complete(spikes, sink_path, checkpoint, trigger, name, fmt)
 
 
 def start_watermarked_counts(
@@ -114,14 +100,7 @@ def start_watermarked_counts(
     """
     events = decode_events(messages).withWatermark("event_time", watermark)
     counts = window_counts(events, length)
-    writer = (
-        counts.writeStream.queryName(name)
-        .outputMode("append")
-        .format(fmt)
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
+    return start_append(counts, sink_path, checkpoint, trigger, name, fmt)
 
 
 def await_monitors(queries: list[StreamingQuery], bounded: bool = False, poll_seconds: float = 1.0) -> None:
@@ -163,13 +142,14 @@ def run_monitors(
     length: str = WINDOW_LENGTH,
     min_count: int = SPIKE_MIN_COUNT,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> list[StreamingQuery]:
     """Run both monitors on one event stream, each with its own checkpoint
     and output mode, until either stops."""
     bounded = bool(trigger) and any(k in trigger for k in ("availableNow", "once"))
     queries = [
-        start_high_value_alerts(messages, alerts_path, alerts_checkpoint, min_price, trigger),
-        start_traffic_spikes(messages, spikes_path, spikes_checkpoint, length, min_count, trigger),
+        start_high_value_alerts(messages, alerts_path, alerts_checkpoint, min_price, trigger, fmt),
+        start_traffic_spikes(messages, spikes_path, spikes_checkpoint, length, min_count, trigger, fmt),
     ]
     await_monitors(queries, bounded)
     return queries

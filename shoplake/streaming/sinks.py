@@ -11,7 +11,7 @@ again with the same rows, so the final table is exact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def replace_table_each_batch(path: str, fmt: str = "parquet", options: dict | None = None):
@@ -29,3 +29,18 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     (``{"availableNow": True}``, ``{"processingTime": "10 seconds"}``);
     ``None`` keeps Spark's default of running micro-batches back to back."""
     return writer.trigger(**trigger) if trigger else writer
+
+
+def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str, fmt: str = "parquet") -> StreamingQuery:
+    """Add each micro-batch to the table at ``path``, or show it with ``fmt="console"``."""
+    writer = rows.writeStream.queryName(name).outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    writer = writer.option("truncate", "false") if fmt == "console" else writer.option("path", path)
+    return with_trigger(writer, trigger).start()
+
+
+def start_complete(result: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str, fmt: str = "parquet") -> StreamingQuery:
+    """Replace the table at ``path`` with the whole result after each micro-batch, or show
+    it with ``fmt="console"``."""
+    writer = result.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.format("console").option("truncate", "false") if fmt == "console" else writer.foreachBatch(replace_table_each_batch(path, fmt))
+    return with_trigger(writer, trigger).start()

@@ -59,6 +59,30 @@ def test_corrupt_records_are_exposed(messages):
     assert got == [6, 7, 8, 9, 10]
 
 
+# Made-up payloads that begin like an event but are more than one JSON value.
+TRAILING = ['{"event_type": "purchase", "price": 1600}]', '{"event_type": "purchase", "price": 1600}] x',
+            '{"event_type": "purchase", "price": 1600}],[', '{"event_type": "purchase", "price": 1600}, {"a": 1}',
+            '{"event_type": "purchase", "price": 1600} {"a": 1}']
+
+
+def test_text_after_the_object_is_corrupt(spark):
+    rows = [(0, i, BROKER, "shop-activity", None, bytearray(p.encode())) for i, p in enumerate(TRAILING)]
+    odd = spark.createDataFrame(rows, EVENT_MESSAGE_SCHEMA)
+    assert events.corrupt_event_records(odd).count() == len(TRAILING)
+    assert events.high_value_alerts(events.decode_events(odd)).count() == 0
+
+
+def test_text_fields_keep_other_values_as_json(spark):
+    row = (0, 0, BROKER, "shop-activity", None, bytearray(b'{"event_type": 5, "product": {"a": 1}, "price": "12", "user_id": 7.5}'))
+    event = events.decode_events(spark.createDataFrame([row], EVENT_MESSAGE_SCHEMA)).first()
+    assert (event.event_type, event.product, event.price, event.user_id) == ("5", '{"a":1}', None, None)
+
+
+def test_filtered_events_are_parsed_once(messages):
+    counts = events.window_counts(events.decode_events(messages))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+
+
 def test_alerts_are_strict_and_exact_type(messages):
     alerts = events.high_value_alerts(events.decode_events(messages)).collect()
     assert [r.msg_offset for r in alerts] == [0]

@@ -45,6 +45,16 @@ def test_parse_amount_rounds_half_away_from_zero(spark):
     ]
 
 
+def test_parse_amount_survives_any_exponent(spark):
+    values = ["1e-700000000", "-1e-700000000", "1e700000000", "0e700000000", "1e-99999999999999999999", "1e99999999999999999999",
+              "1" * 10_000, "0." + "1" * 10_000, "1" + "0" * 10_000 + "e-9999", "0.00005e3", "00012.5E+0002", "1e15", "1e16"]
+    zero = Decimal("0.00")
+    assert one_column(spark, values, parse_amount) == [
+        zero, zero, None, zero, zero, None, None, Decimal("0.11"), Decimal("10.00"), Decimal("0.05"), Decimal("1250.00"),
+        Decimal("1000000000000000.00"), None,
+    ]
+
+
 def test_parse_day(spark):
     values = ["2024-02-29", "2024-02-30", "2025-03-01 10:11:12", "2025-03-01T10:11", "01/03/2025",
               " 2025-03-01", "", None, "not-a-date", "2025-03-01 later"]
