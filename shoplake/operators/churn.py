@@ -3,18 +3,19 @@ Spark ML random forest whose class-1 probability is banded into risk levels.
 
 The reference day (``as_of``) is the latest purchase day in the data, not the
 day the job runs, so results are reproducible. It is planned as a scalar
-subquery: no cross join and no value collected by hand. The score describes
-current inactivity on the training rows; it is not a validated forecast.
+subquery: no cross join and no value collected by hand. The churn score describes
+current inactivity on the training rows. The forecast is another model: it
+learns from what was known at a past day and what happened after it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import SALES_SQL
@@ -228,6 +229,37 @@ def holdout_quality(model: PipelineModel, fit_rows: DataFrame, held_out: DataFra
     )
 
 
+# ------------------------------------------------------------------ forecast
+
+FORECAST_FEATURES = ["recency", "frequency", "monetary_sum", "monetary_avg"]
+
+
+def features_on(sales: DataFrame, last_day: Column) -> DataFrame:
+    """Each customer's features as they stood at the end of ``last_day``: only sales up
+    to then count, and ``recency`` is measured from it. Undated sales are left out."""
+    known = sales.where(F.col("purchase_date") <= last_day)
+    return known.groupBy("customer_id").agg(
+        F.datediff(last_day, F.max("purchase_date")).alias("recency"),
+        F.count("*").alias("frequency"),
+        F.sum("amount").cast("decimal(28,2)").alias("monetary_sum"),
+        F.avg(F.col("amount").cast("double")).alias("monetary_avg"),
+    )
+
+
+def past_outcomes(sales: DataFrame, as_of: Column, days: int = CHURN_DAYS) -> DataFrame:
+    """What a forecast made ``days`` days before ``as_of`` should have said: the features
+    known then, and ``lost``, 1 for customers who bought nothing from that day on."""
+    first_day = F.date_sub(as_of, days)
+    later = sales.where(F.col("purchase_date") >= first_day).select("customer_id").distinct().withColumn("lost", F.lit(0))
+    return features_on(sales, F.date_sub(as_of, days + 1)).join(later, "customer_id", "left").fillna(1, "lost")
+
+
+def fit_forecast(examples: DataFrame, num_trees: int = NUM_TREES, seed: int = 42) -> PipelineModel:
+    """A forest that tells ``lost`` from the features of ``past_outcomes``."""
+    forest = RandomForestClassifier(labelCol="lost", numTrees=num_trees, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"), forest]).fit(examples)
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _RFM_CTE = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import cleaning, churn, events, joins, marts, serving
+from shoplake.operators import cleaning, churn, cohorts, events, joins, marts, recommendations, serving, sessions
 from shoplake.plans import churn_job, flow, gold, ingest, inventory, publish, silver
 from shoplake.plans.workspace import new_run_dir
 from shoplake.sources import tables
@@ -17,7 +17,7 @@ from shoplake.sources.documents import DocumentStore
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import write_replace
 from shoplake.sources.topic import publish_messages, read_published, read_topic_stream
-from shoplake.streaming import monitors
+from shoplake.streaming import monitors, revenue
 
 # ------------------------------------------------------------------ helpers
 
@@ -224,6 +224,14 @@ def lake_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+def csv_exports_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gold row after the exports went through the whole flow as CSV files."""
+    lake = new_lake(spark)
+    exports = tables.read_raw_customers(spark, tables_dir), tables.read_raw_purchases(spark, tables_dir)
+    flow.run_batch_flow(spark, lake, *exports, source_format="csv")
+    return gold.gold_rows(spark, lake)
+
+
 def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, _ = full_lake(spark, tables_dir)
     return inventory.lake_inventory(spark, lake)
@@ -350,6 +358,25 @@ def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.risk_bands(churn_scores(spark, tables_dir))
 
 
+def churn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who will buy nothing in the next 60 days, learned from the 60 days before."""
+    lake = silver_lake(spark, tables_dir)
+    churn_job.write_churn_forecast(spark, lake)
+    return lake.read(spark, "gold", churn_job.CHURN_FORECAST)
+
+
+# --------------------------------------------------------------- customers
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(sales(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for each customer who bought, from the stored silver sales."""
+    return recommendations.product_recommendations(silver_lake(spark, tables_dir).read(spark, "silver", silver.SALES))
+
+
 # ------------------------------------------------------------------ events
 
 
@@ -371,6 +398,10 @@ def event_window_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     return events.window_counts(decoded_events(spark, tables_dir))
 
 
+def shopping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.shopping_sessions(events.distinct_events(messages(spark, tables_dir)))
+
+
 # ----------------------------------------------------------------- streams
 
 _ONCE = {"availableNow": True}
@@ -423,3 +454,13 @@ def stream_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
         trigger=_ONCE,
     )
     return monitors.stream_result_counts(spark, {m: p[0] for m, p in paths.items()})
+
+
+def stream_live_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per hour and country, streamed against the stored clean customers."""
+    lake = new_lake(spark)
+    silver.write_clean_customers(tables.read_raw_customers(spark, tables_dir), lake)
+    out, ckpt = _stream_dirs(spark, "revenue")
+    customers = lake.read(spark, "silver", ingest.CUSTOMERS)
+    revenue.start_live_revenue(event_stream(spark, tables_dir), customers, out, ckpt, trigger=_ONCE).awaitTermination()
+    return _complete_result(spark, out, revenue.LIVE_REVENUE_SCHEMA)

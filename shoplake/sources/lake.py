@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.sources.parquet import write_replace
+from shoplake.sources.parquet import replace_partitions, write_replace
 
 LAYERS = ("sources", "bronze", "silver", "gold")
 
@@ -41,3 +42,15 @@ class Lake:
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         return spark.read.format(self.fmt).options(**self.options).load(self.path(layer, table))
 
+    def write_partitions(self, df: DataFrame, layer: str, table: str, by: str) -> str:
+        """Replace those parts of ``layer/table``, stored by ``by``, that ``df`` has rows for."""
+        return replace_partitions(df, self.path(layer, table), by, self.fmt, self.options)
+
+    def read_or_empty(self, spark: SparkSession, layer: str, table: str, schema: str) -> DataFrame:
+        """The table, or no rows if it was never written."""
+        try:
+            return spark.read.format(self.fmt).options(**self.options).schema(schema).load(self.path(layer, table))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], schema)

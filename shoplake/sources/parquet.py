@@ -20,6 +20,13 @@ def write_replace(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet", options: dict | None = None) -> str:
+    """Write ``df`` to the table at ``path``, stored by the column ``by``: values of it
+    that ``df`` holds are replaced whole, all others stay as they are."""
+    df.write.format(fmt).mode("overwrite").options(**(options or {})).option("partitionOverwriteMode", "dynamic").partitionBy(by).save(path)
+    return path
+
+
 def _no_files_error(err: AnalysisException) -> bool:
     cond = (err.getCondition() or "") if hasattr(err, "getCondition") else ""
     text = f"{cond} {err}"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import events
 from shoplake.sources.tables import EVENT_MESSAGE_SCHEMA
-from shoplake.sources.topic import read_topic_stream
-from shoplake.streaming import monitors
+from shoplake.sources.topic import messages_from_kafka, read_topic_stream
+from shoplake.streaming import monitors, revenue
 
 ONCE = {"availableNow": True}
 
@@ -83,3 +83,33 @@ def test_watermark_drops_events_later_than_it(spark, scratch):
     # Closed windows of the on-time part are written once and never grow.
     want = events.window_counts(events.decode_events(on_time))
     assert sorted(got.where(F.minute("window_start") < 10).collect()) == sorted(want.collect())
+
+
+def test_live_revenue_survives_restarts_and_late_retries(spark, scratch):
+    topic, customers = f"{scratch}/topic", spark.createDataFrame([(1, "France"), (2, None), (3, "Spain")], "customer_id long, country string")
+    customers.write.parquet(f"{scratch}/customers")
+    parts = [made_up_messages(spark, 0, 120), made_up_messages(spark, 120, 80)]
+    retries = parts[0].withColumn("msg_offset", F.col("msg_offset") + 1000)
+    for part in (parts[1], parts[0], retries):
+        part.write.mode("append").parquet(topic)
+        stored = spark.read.parquet(f"{scratch}/customers")
+        revenue.start_live_revenue(read_topic_stream(spark, topic, max_files_per_trigger=2), stored, f"{scratch}/out", f"{scratch}/ck",
+                                   trigger=ONCE).awaitTermination()
+    bought = events.distinct_events(parts[0].union(parts[1])).where("event_type = 'purchase'")
+    want = bought.join(customers, bought.user_id == customers.customer_id, "left").groupBy(F.date_trunc("hour", "event_time"), "country").agg(F.count("*"), F.sum("price"))
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == sorted(str(r) for r in want.toDF("window_start", "country", "purchases", "revenue").collect())
+
+
+def test_monitors_write_to_the_console(spark, scratch):
+    made_up_messages(spark, 0, 60).write.parquet(f"{scratch}/topic")
+    queries = monitors.run_monitors(read_topic_stream(spark, f"{scratch}/topic"), "", f"{scratch}/ck1", "", f"{scratch}/ck2", trigger=ONCE, fmt="console")
+    for query in queries:
+        assert "Console" in query.lastProgress["sink"]["description"] and query.lastProgress["numInputRows"] == 60
+
+
+def test_kafka_records_become_messages(spark):
+    record = (bytearray(b"k"), bytearray(b"{}"), "shop-activity", 3, 17, dt.datetime(2025, 12, 1), 0)
+    records = spark.createDataFrame([record], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    messages = messages_from_kafka(records)
+    assert ", ".join(f"{c} {t}" for c, t in messages.dtypes) == EVENT_MESSAGE_SCHEMA
+    assert tuple(messages.first()) == (3, 17, dt.datetime(2025, 12, 1), "shop-activity", b"k", b"{}")

@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import churn, cleaning, events, joins, marts, serving
+from shoplake.operators import churn, cleaning, cohorts, events, joins, marts, serving, sessions
 from shoplake.plans import flow, gold, ingest, jobs, publish, silver
-from shoplake.streaming import monitors
+from shoplake.streaming import monitors, revenue
 
 from .helpers import assert_matches_sql, duck_rows
 
@@ -32,6 +32,10 @@ WITH_SQL = [
     (jobs.monthly_growth, marts.MONTHLY_GROWTH_SQL),
     (jobs.customer_stats, marts.CUSTOMER_STATS_SQL),
     (jobs.product_stats, marts.PRODUCT_STATS_SQL),
+    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    (jobs.shopping_sessions, sessions.SHOPPING_SESSIONS_SQL),
+    (jobs.stream_live_revenue, revenue.LIVE_REVENUE_SQL),
+    (jobs.csv_exports_to_gold, gold.GOLD_ROWS_SQL),
     (jobs.gold_build, gold.GOLD_BUILD_SQL),
     (jobs.revenue_reconciliation, marts.REVENUE_RECONCILIATION_SQL),
     (jobs.lake_end_to_end, flow.LAKE_END_TO_END_SQL),
