@@ -15,18 +15,38 @@ def among(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def common_subsequence(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence that pairs only places at most
     ``band`` apart. One integer holds a row of the alignment, a bit for each place in
-    ``b``; a zero bit marks a place where the best length grows."""
-    places: dict[int, int] = {}
+    ``b`` within the band; a zero bit marks a place where the best length grows.
+
+    Memory grows with the texts and not with their square: rare elements are known by
+    their places, and only the up to 1,024 most frequent ones by a bit for each place."""
+    places: dict[int, list[int]] = {}
     for j, x in enumerate(b.tolist()):
-        places[x] = places.get(x, 0) | 1 << j
-    full, window = (1 << len(b)) - 1, (1 << 2 * band + 1) - 1
-    row = full
+        places.setdefault(x, []).append(j)
+    often = {x: as_bits(at, len(b)) for x, at in places.items() if len(at) > 8 + len(b) // 1024}
+    length, low, high, row = 0, 0, 0, 0
     for i, x in enumerate(a.tolist()):
-        if x in places:
-            near = window << i - band if i >= band else window >> band - i
-            same = row & places[x] & near
-            row = (row + same | row - same) & full
-    return len(b) - row.bit_count()
+        top = min(len(b), i + band + 1)
+        row |= (1 << top - low) - (1 << high - low)
+        high = top
+        if i - band > low:  # a place leaves the band and won't change any more
+            if low == len(b):
+                break
+            length += 1 - (row & 1)
+            row, low = row >> 1, low + 1
+        if x in often:
+            same = row & often[x] >> low
+        elif x in places:
+            same = row & sum(1 << j - low for j in places[x] if low <= j < high)
+        else:
+            continue
+        row = (row + same | row - same) & (1 << high - low) - 1
+    return length + high - low - row.bit_count()
+
+
+def as_bits(places: list[int], size: int) -> int:
+    flags = np.zeros(size, np.uint8)
+    flags[places] = 1
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:

@@ -1,6 +1,7 @@
 """Near duplicates against all pairs, the banded alignment against the full one, components against union-find."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -41,6 +42,28 @@ def test_alignment(seed):
         assert similarity(a, b, least) == pytest.approx(whole if whole >= least else 0.0)
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_band(seed):
+    """Within the band, the alignment is the best of all that keep to it."""
+    rng = np.random.default_rng(seed)
+    a, b, band = rng.integers(0, 6, rng.integers(1, 60)), rng.integers(0, 6, rng.integers(1, 60)), int(rng.integers(0, 12))
+    best = np.zeros((len(a) + 1, len(b) + 1), int)
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + 1 if x == y and abs(i - j) <= band else 0)
+    assert common_subsequence(a, b, band) == best[-1, -1]
+
+
+def test_very_long_texts_take_little_memory():
+    """Two texts of 200,000 different words that differ near both ends."""
+    a = np.arange(200_000, dtype=np.uint64)
+    b = np.concatenate((a[:5], a[9:-9], a[-5:]))
+    tracemalloc.start()
+    assert similarity(a, b, 0.8) == pytest.approx(len(b) / len(a))
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+
+
 def test_components(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(100, 160)] + [(rng.randrange(1000, 1400), rng.randrange(1000, 1400)) for _ in range(250)] + [(5000, i) for i in range(2000, 2300)] + [(7, 7)]
