@@ -15,6 +15,7 @@ from shoplake.llm.storage import cut_lineage
 from shoplake.llm.tokens import BASE, Hasher, mix, powers, shingles, word_arrays
 
 SHINGLE_WORDS = 5
+PARITY_BITS = 512
 
 
 def ordered_minimums(grams: np.ndarray, sketches: int, length: int) -> np.ndarray:
@@ -39,9 +40,17 @@ def ordered_minimums(grams: np.ndarray, sketches: int, length: int) -> np.ndarra
     return mix(np.concatenate(out))
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """Whether the shingles that fall to each of ``PARITY_BITS`` bits are odd in number,
+    as 64-bit integers. Each shingle that only one of two texts has changes one bit, so
+    the texts differ in at least as many shingles as bits."""
+    odd = np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketch(documents: DataFrame, sketches: int, length: int) -> DataFrame:
-    """``doc_id, k1, k2, n, sketch`` of each document with words; documents with the same
-    words have the same two keys. ``n`` counts the shingles."""
+    """``doc_id, k1, k2, n, sketch, parity`` of each document with words; documents with the
+    same words have the same two keys. ``n`` counts the shingles."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -52,38 +61,38 @@ def sketch(documents: DataFrame, sketches: int, length: int) -> DataFrame:
                     up = powers(BASE, len(words))
                     keys = mix(np.array([(words * up).sum(dtype=np.uint64), (mix(words) * up).sum(dtype=np.uint64)]))
                     grams = shingles(words, SHINGLE_WORDS)
-                    rows.append((doc_id, *keys.view(np.int64).tolist(), len(grams), ordered_minimums(grams, sketches, length).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "k1", "k2", "n", "sketch"])
+                    rows.append((doc_id, *keys.view(np.int64).tolist(), len(grams), ordered_minimums(grams, sketches, length).view(np.int64), parities(grams)))
+            yield pd.DataFrame(rows, columns=["doc_id", "k1", "k2", "n", "sketch", "parity"])
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(work, "doc_id long, k1 long, k2 long, n int, sketch array<long>")
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(work, "doc_id long, k1 long, k2 long, n int, sketch array<long>, parity array<long>")
 
 
-def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket, id, n, size, leader`` of ``texts (id, n, sketch)`` that share a sketch
-    number, or two that follow one another: texts with both in common are closer still.
-    The leader is the smallest id of the ``size`` texts in a bucket."""
+def buckets_of(texts: DataFrame) -> DataFrame:
+    """``bucket, id, n`` of ``texts (id, n, sketch)``: texts share a bucket for each sketch
+    number they have in common, and for each two that follow one another: texts with both
+    in common are closer still."""
     one = F.transform("sketch", lambda x, i: F.xxhash64(i, x))
     two = F.transform("sketch", lambda x, i: F.xxhash64(i, x, F.get("sketch", (i + 1) % F.size("sketch"))))
-    buckets = texts.select("id", "n", F.explode(F.concat(one, two)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader")).where("size > 1")
-    return buckets.join(shared, "bucket")
+    return texts.select("id", "n", F.explode(F.concat(one, two)).alias("bucket"))
 
 
-def unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows of ``buckets`` that hold more than one class, with the ``root`` of each text."""
-    members = buckets.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return members.join(mixed.select("bucket"), "bucket")
+def shared_only(members: DataFrame) -> DataFrame:
+    """The ``members (bucket, id, ...)`` of buckets that hold more than one text, with the
+    smallest id there, ``leader``."""
+    sizes = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    return members.join(sizes.drop("last"), "bucket")
 
 
-def further_candidates(members: DataFrame, leaders: int, least: float) -> DataFrame:
-    """Pairs ``id, leader`` from different classes: about ``leaders`` texts of each bucket,
-    or all if it has no more, with every other one there. Pairs whose lengths alone rule
-    out the similarity ``least`` are left out."""
-    members = members.drop("leader")
-    leading = members.where(F.pmod(F.xxhash64("id"), "size") < leaders).select("bucket", F.col("id").alias("leader"), F.col("n").alias("m"), F.col("root").alias("class"))
-    close = F.least("n", "m") >= least * F.greatest("n", "m") - 1e-6
-    return members.join(leading, "bucket").where((F.col("root") != F.col("class")) & close).select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct()
+def candidate_pairs(some: DataFrame, others: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of ids, one of ``some`` and one of ``others`` in the same bucket and
+    another class (``root``). Pairs whose lengths or parities alone rule out the similarity
+    ``least`` are never made; no pair that reaches it is left out."""
+    others = others.select("bucket", F.col("id").alias("other"), F.col("n").alias("m"), F.col("root").alias("class"), F.col("parity").alias("bits"))
+    differing = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("bits", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    most = (F.col("n") + F.col("m")) * ((1 - least) / (1 + least)) + 1e-6
+    close = (F.abs(F.col("n") - F.col("m")) <= most) & (differing <= most)
+    pairs = some.join(others, "bucket").where((F.col("root") != F.col("class")) & close)
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, least: float = 0.8, sketches: int = 24, length: int = 4) -> DataFrame:
@@ -96,19 +105,22 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, sketches: int = 24
     reaches 0.8 shares no number about three times in a million. Documents with the same
     words are handled as one text.
 
-    Texts with a common number are first held against one of them, which joins most
-    copies. Where several classes remain, more and more texts take that part, until each
-    two texts with a common number are in one class or have been aligned.
+    Texts with a common number are first held against one of them, the leader, which joins
+    most copies. Only texts that are not in its class are then held against all others
+    there, so every two texts with a common number are in one class or have been compared.
+    Most comparisons end at a few integers (``parities``), in the join itself: only pairs
+    that can reach ``least`` by them become rows and are aligned. So a large group of
+    copies gives about as many pairs as it has texts.
 
     Documents without words (null texts too) are alone in their class. Rows without a
     ``doc_id`` have a null class. Rows with one id and different texts join their classes.
     Other columns are ignored.
     """
     sketched = cut_lineage(sketch(documents, sketches, length))
-    texts = cut_lineage(sketched.groupBy("k1", "k2").agg(F.min(F.struct(F.col("doc_id").alias("id"), "n", "sketch")).alias("text")).select("k1", "k2", "text.*"))
-    buckets = cut_lineage(shared_buckets(texts))
+    texts = cut_lineage(sketched.groupBy("k1", "k2").agg(F.min(F.struct(F.col("doc_id").alias("id"), "n", "sketch", "parity")).alias("text")).select("k1", "k2", "text.*"))
+    members = cut_lineage(shared_only(buckets_of(texts)).join(texts.select("id", "parity"), "id"))
     # Only the texts that share a bucket are shuffled again for each set of pairs.
-    words = cut_lineage(documents.select("doc_id", "text").join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    words = cut_lineage(documents.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     @F.pandas_udf("double")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -119,21 +131,18 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, sketches: int = 24
 
     def verified(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.join(words.select(F.col("doc_id").alias("id"), F.col("text").alias("a")), "id")
-            .join(words.select(F.col("doc_id").alias("leader"), F.col("text").alias("b")), "leader")
-            .where(alike("a", "b") >= least)
-            .select(F.col("id").alias("a"), F.col("leader").alias("b"))
+            pairs.join(words.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
+            .join(words.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
+            .where(alike("one", "two") >= least)
+            .select("a", "b")
         )
 
-    # Most copies hang on the smallest id of a bucket.
-    pairs = tried = cut_lineage(buckets.where("id != leader").select("id", "leader").distinct())
-    links, leaders = sketched.join(texts, ["k1", "k2"]).select("doc_id", "id"), 1
-    while True:
-        roots = connected_components(verified(pairs).union(links))
-        buckets = cut_lineage(unsettled(buckets, roots))
-        if leaders >= (buckets.agg(F.max("size")).first()[0] or 0):
-            break
-        leaders *= 8
-        pairs = cut_lineage(further_candidates(buckets, leaders, least).join(tried, ["id", "leader"], "left_anti"))
-        links, tried = roots, tried.union(pairs)
+    alone = members.withColumn("root", F.col("id"))
+    led = cut_lineage(candidate_pairs(alone.where("id != leader"), alone.where("id = leader"), least))
+    roots = connected_components(verified(led).union(sketched.join(texts, ["k1", "k2"]).select("doc_id", "id")))
+
+    root_of = lambda key: members.join(roots.withColumnRenamed("id", key), key, "left").withColumn("root", F.coalesce("root", key))
+    rooted = cut_lineage(root_of("id").join(root_of("leader").where("id = leader").select("bucket", F.col("root").alias("lead")), "bucket"))
+    more = cut_lineage(candidate_pairs(rooted.where("root != lead"), rooted, least).join(led, ["a", "b"], "left_anti"))
+    roots = connected_components(verified(more).union(roots))
     return documents.select("doc_id").join(roots, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
