@@ -6,7 +6,7 @@ The same functions serve batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,8 @@ WINDOW_LENGTH = "10 seconds"
 ALERT_EVENT_TYPE = "purchase"
 ALERT_MIN_PRICE = 1500.0
 SPIKE_MIN_COUNT = 5
+USUAL_WINDOWS = 360
+UNUSUAL_FACTOR = 3
 
 
 def payload_text(payload: Column | str = "payload") -> Column:
@@ -141,6 +143,30 @@ def traffic_spikes(counts: DataFrame, min_count: int = SPIKE_MIN_COUNT) -> DataF
     return counts.where(F.col("count") > F.lit(min_count))
 
 
+def unusual_traffic(
+    counts: DataFrame,
+    min_count: int = SPIKE_MIN_COUNT,
+    factor: float = UNUSUAL_FACTOR,
+    windows: int = USUAL_WINDOWS,
+) -> DataFrame:
+    """Window counts above ``min_count`` and above ``factor`` times what is ``usual`` for
+    their event type (both strict): its mean count in the ``windows`` windows before.
+    Windows without such events count as 0.
+
+    Time is cut into blocks of ``windows`` windows. A count is needed in its own block and
+    the next, so it is sent to both, and no task sorts more than two blocks of a type.
+    """
+    micros = F.unix_micros("window_start")
+    step = F.unix_micros("window_end") - micros
+    number = F.floor(micros / step)
+    block = F.floor(number / windows)
+    dealt = counts.withColumns({"number": number, "own": block}).withColumn("block", F.explode(F.array("own", F.col("own") + 1)))
+    before = Window.partitionBy("event_type", "block").orderBy("number").rangeBetween(-windows, -1)
+    total = dealt.withColumn("total", F.coalesce(F.sum("count").over(before), F.lit(0))).where("block = own")
+    unusual = total.where((F.col("count") > min_count) & (F.col("count") * windows > F.col("total") * factor))
+    return unusual.select(*counts.columns, (F.col("total") / windows).alias("usual"))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 # Over a view ``event_messages``; ``payload`` is a BLOB of UTF-8 JSON.
 
@@ -190,3 +216,9 @@ SELECT * FROM ({_DECODED_SQL}) WHERE event_type = 'purchase' AND price > 1500
 """
 
 TRAFFIC_SPIKES_SQL = f"SELECT * FROM ({EVENT_WINDOW_COUNTS_SQL}) WHERE count > 5"
+
+UNUSUAL_TRAFFIC_SQL = f"""
+SELECT * FROM (SELECT *, coalesce(sum(count) OVER (PARTITION BY event_type ORDER BY window_start
+    RANGE BETWEEN INTERVAL 3600 SECOND PRECEDING AND INTERVAL 10 SECOND PRECEDING), 0) / 360 AS usual FROM ({EVENT_WINDOW_COUNTS_SQL}))
+WHERE count > 5 AND count > 3 * usual
+"""

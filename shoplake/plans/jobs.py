@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import cleaning, churn, cohorts, events, joins, marts, recommendations, serving, sessions
+from shoplake.operators import baskets, cleaning, churn, cohorts, events, joins, last_views, marts, reach, recommendations, serving, sessions
 from shoplake.plans import churn_job, flow, gold, ingest, inventory, publish, silver
 from shoplake.plans.workspace import new_run_dir
 from shoplake.sources import tables
@@ -377,6 +377,20 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.product_recommendations(silver_lake(spark, tables_dir).read(spark, "silver", silver.SALES))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products from the stored baskets of each customer and day."""
+    lake = new_lake(spark)
+    lake.write(baskets.daily_baskets(sales(spark, tables_dir)), "gold", "daily_baskets")
+    return baskets.products_bought_together(lake.read(spark, "gold", "daily_baskets"))
+
+
+def buyer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers and median purchase per country by day and month, from stored daily summaries."""
+    lake = new_lake(spark)
+    lake.write(reach.daily_summaries(sales(spark, tables_dir)), "gold", "daily_reach")
+    return reach.buyer_reach(lake.read(spark, "gold", "daily_reach"))
+
+
 # ------------------------------------------------------------------ events
 
 
@@ -402,6 +416,10 @@ def shopping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.shopping_sessions(events.distinct_events(messages(spark, tables_dir)))
 
 
+def purchase_last_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return last_views.purchase_last_view(events.distinct_events(messages(spark, tables_dir)))
+
+
 # ----------------------------------------------------------------- streams
 
 _ONCE = {"availableNow": True}
@@ -438,6 +456,12 @@ def stream_traffic_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _complete_result(spark, out, WINDOW_COUNT_SCHEMA)
 
 
+def stream_unusual_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "unusual")
+    monitors.start_unusual_traffic(event_stream(spark, tables_dir), out, ckpt, trigger=_ONCE).awaitTermination()
+    return _complete_result(spark, out, f"{WINDOW_COUNT_SCHEMA}, usual double")
+
+
 def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "watermarked")
     monitors.start_watermarked_counts(event_stream(spark, tables_dir), out, ckpt, trigger=_ONCE).awaitTermination()

@@ -25,10 +25,13 @@ from shoplake.operators.events import (
     HIGH_VALUE_ALERTS_SQL,
     TRAFFIC_SPIKES_SQL,
     SPIKE_MIN_COUNT,
+    UNUSUAL_FACTOR,
+    USUAL_WINDOWS,
     WINDOW_LENGTH,
     decode_events,
     high_value_alerts,
     traffic_spikes,
+    unusual_traffic,
     window_counts,
 )
 from shoplake.streaming.sinks import start_append, start_complete
@@ -80,6 +83,28 @@ def start_traffic_spikes(
     return start_complete(spikes, sink_path, checkpoint, trigger, name, fmt)
 
 
+def start_unusual_traffic(
+    messages: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    length: str = WINDOW_LENGTH,
+    min_count: int = SPIKE_MIN_COUNT,
+    factor: float = UNUSUAL_FACTOR,
+    windows: int = USUAL_WINDOWS,
+    trigger: dict | None = None,
+    fmt: str = "parquet",
+    name: str = "unusual_traffic",
+) -> StreamingQuery:
+    """Windows busier than is usual for their event type. A late event corrects its own
+    window and what is usual for those after it, so the table is replaced after each
+    micro-batch. The state holds one count per window and type."""
+
+    def unusual(counts: DataFrame) -> DataFrame:
+        return unusual_traffic(counts, min_count, factor, windows)
+
+    return start_complete(window_counts(decode_events(messages), length), sink_path, checkpoint, trigger, name, fmt, unusual)
+
+
 def start_watermarked_counts(
     messages: DataFrame,
     sink_path: str,

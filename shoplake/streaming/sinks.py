@@ -10,16 +10,20 @@ again with the same rows, so the final table is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def replace_table_each_batch(path: str, fmt: str = "parquet", options: dict | None = None):
-    """A ``foreachBatch`` function that replaces ``path`` with each batch."""
+def replace_table_each_batch(path: str, fmt: str = "parquet", options: dict | None = None, then: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function that replaces ``path`` with each batch, or with what
+    ``then`` makes of it."""
     opts = dict(options or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").options(**opts).save(path)
+        rows = then(batch) if then else batch
+        rows.write.format(fmt).mode("overwrite").options(**opts).save(path)
 
     return write
 
@@ -38,9 +42,20 @@ def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | No
     return with_trigger(writer, trigger).start()
 
 
-def start_complete(result: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str, fmt: str = "parquet") -> StreamingQuery:
+def start_complete(
+    result: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None,
+    name: str,
+    fmt: str = "parquet",
+    then: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
     """Replace the table at ``path`` with the whole result after each micro-batch, or show
-    it with ``fmt="console"``."""
+    it with ``fmt="console"``. ``then`` is a last step that a stream can't do by itself,
+    such as a window over the result's rows."""
+    options = {"truncate": "false"} if fmt == "console" else {}
     writer = result.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
-    writer = writer.format("console").option("truncate", "false") if fmt == "console" else writer.foreachBatch(replace_table_each_batch(path, fmt))
+    to_console = fmt == "console" and then is None
+    writer = writer.format(fmt).options(**options) if to_console else writer.foreachBatch(replace_table_each_batch(path, fmt, options, then))
     return with_trigger(writer, trigger).start()

@@ -1,16 +1,17 @@
-"""Sessions, cohorts, forecasts and recommendations on rows built here."""
+"""Sessions, cohorts, forecasts, baskets and other customer jobs on rows built here."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import churn, cohorts, recommendations, sessions
+from shoplake.operators import baskets, churn, cohorts, last_views, reach, recommendations, sessions
 from shoplake.plans import churn_job, jobs
 
 from .test_marts import SALES_SCHEMA
@@ -113,3 +114,55 @@ def test_few_products(spark, n_products):
     got = recommendations.product_recommendations(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
     assert len(got) == 4 * (n_products - 1)
     assert recommendations.product_recommendations(spark.createDataFrame(rows[4:], SALES_SCHEMA)).count() == 0
+
+
+def test_baskets_equal_a_plain_count(spark):
+    draw = random.Random(3)
+    lines = [(draw.randrange(12), START + dt.timedelta(days=draw.randrange(9), minutes=i), draw.choice(["b", "a", "Ä", "c", "B", "d", None])) for i in range(400)]
+    rows = lines + [(1, None, "a"), (1, None, "b")] + lines[:50]
+    sales = spark.createDataFrame(rows, "customer_id long, purchase_date timestamp, product string")
+    held = defaultdict(set)
+    for customer, time, product in lines:
+        if product:
+            held[customer, time.date()].add(product)
+    counted = [b for b in held.values() if len(b) > 1]
+    supports = Counter(c for b in counted for n in range(2, len(b) + 1) for c in combinations(sorted(b), n))
+    needed = baskets.needed_baskets(len(counted), 0.1)
+    want = {c: n for c, n in supports.items() if n >= needed}
+    got = baskets.products_bought_together(baskets.daily_baskets(sales), 0.1).collect()
+    assert {tuple(r.products): r.baskets for r in got} == want and len(got) == len(want) > 10
+    assert all(r.support == r.baskets / len(counted) for r in got)
+
+
+def test_share_of_baskets_is_exact(spark):
+    # 0.01 * 700 is a little more than 7 in binary numbers.
+    assert [baskets.needed_baskets(n, 0.01) for n in (0, 150, 700, 701)] == [2, 2, 7, 8]
+    none = spark.createDataFrame([], "customer_id long, purchase_date timestamp, product string")
+    assert baskets.products_bought_together(baskets.daily_baskets(none)).count() == 0
+
+
+def test_last_views_equal_a_plain_search(spark):
+    draw = random.Random(8)
+    rows = [
+        (draw.choice([None] + [START + dt.timedelta(seconds=draw.randrange(900))] * 20), draw.choice(["view", "view", "purchase", "click", "Purchase"]),
+         draw.choice([1, 1, 1, 2, None]), draw.choice(["pen", "Lamp", None]), float(i))
+        for i in range(500)
+    ]
+    want = []
+    for time, kind, user, product, price in rows:
+        if kind == "purchase":
+            views = [(v[0], v[3]) for v in rows if v[1] == "view" and None not in (v[0], v[2], time) and v[2] == user and v[0] < time]
+            latest = max((t for t, _ in views), default=None)
+            seen = sorted((p for t, p in views if t == latest), key=lambda p: (p is None, p or ""))
+            want.append((user, time, product, price, latest, seen[0] if seen else None))
+    got = last_views.purchase_last_view(spark.createDataFrame(rows, EVENTS), stretch_seconds=20).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert {p[4] is None for p in want} == {True, False}
+
+
+def test_months_count_a_returning_buyer_once(spark):
+    rows = [(1, START, 10, "Spain"), (1, START + dt.timedelta(days=1), 30, "Spain"), (2, START, 20, None), (3, START, 99, "Spain"), (4, None, 5, "Spain")]
+    sales = spark.createDataFrame(rows, "customer_id long, purchase_date timestamp, amount int, country string")
+    got = {(r.period, r.period_start.day, r.country): (r.purchases, r.buyers, r.median_amount) for r in reach.buyer_reach(reach.daily_summaries(sales)).collect()}
+    assert got.pop(("day", 1, "Spain"))[:2] == (2, 2)
+    assert got == {("day", 2, "Spain"): (1, 1, 30), ("day", 1, None): (1, 1, 20), ("month", 1, "Spain"): (3, 2, 30), ("month", 1, None): (1, 1, 20)}

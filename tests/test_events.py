@@ -114,6 +114,20 @@ def test_spikes_need_more_than_the_minimum(spark):
     assert [r.event_type for r in events.traffic_spikes(counts).collect()] == ["click"]
 
 
+def test_usual_traffic_equals_a_plain_mean(spark):
+    length, start = dt.timedelta(seconds=10), dt.datetime(2025, 12, 1)
+    counts = {(kind, i): (i * 7 + len(kind or "")) % 13 + 40 * (i % 29 == 0) for kind in ("view", None) for i in range(60) if i % 5}
+    rows = [(start + i * length, start + (i + 1) * length, kind, n) for (kind, i), n in counts.items() if n]
+    table = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, event_type string, count long")
+    want = set()
+    for (kind, i), n in counts.items():
+        usual = sum(counts.get((kind, j), 0) for j in range(i - 8, i)) / 8
+        if n > 5 and n > 2 * usual:
+            want.add((start + i * length, kind, n, usual))
+    got = events.unusual_traffic(table, factor=2, windows=8).drop("window_end").collect()
+    assert len(got) == len(want) > 4 and set(map(tuple, got)) == want
+
+
 def test_publish_round_trip(spark, messages, scratch):
     decoded = events.decode_events(messages).select(*events.EVENT_FIELDS)
     encoded = events.encode_events(decoded)

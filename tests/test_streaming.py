@@ -100,6 +100,19 @@ def test_live_revenue_survives_restarts_and_late_retries(spark, scratch):
     assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == sorted(str(r) for r in want.toDF("window_start", "country", "purchases", "revenue").collect())
 
 
+def test_unusual_traffic_survives_restarts_in_any_order(spark, scratch):
+    parts = [made_up_messages(spark, 0, 300), made_up_messages(spark, 300, 40, minute=2), made_up_messages(spark, 340, 300, minute=59)]
+    counts = events.window_counts(events.decode_events(parts[0].union(parts[1]).union(parts[2])))
+    want = sorted(events.unusual_traffic(counts, factor=1, windows=3).collect())
+    assert 0 < len(want) < events.traffic_spikes(counts).count()
+    for name, order in ("early", [0, 1, 2]), ("late", [2, 0, 1]):
+        for i in order:
+            parts[i].write.mode("append").parquet(f"{scratch}/{name}/topic")
+            stream = read_topic_stream(spark, f"{scratch}/{name}/topic", max_files_per_trigger=4)
+            monitors.start_unusual_traffic(stream, f"{scratch}/{name}/out", f"{scratch}/{name}/ck", factor=1, windows=3, trigger=ONCE).awaitTermination()
+        assert sorted(spark.read.parquet(f"{scratch}/{name}/out").collect()) == want
+
+
 def test_monitors_write_to_the_console(spark, scratch):
     made_up_messages(spark, 0, 60).write.parquet(f"{scratch}/topic")
     queries = monitors.run_monitors(read_topic_stream(spark, f"{scratch}/topic"), "", f"{scratch}/ck1", "", f"{scratch}/ck2", trigger=ONCE, fmt="console")

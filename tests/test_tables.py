@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import churn, cleaning, cohorts, events, joins, marts, serving, sessions
+from shoplake.operators import baskets, churn, cleaning, cohorts, events, joins, last_views, marts, reach, serving, sessions
 from shoplake.plans import flow, gold, ingest, jobs, publish, silver
 from shoplake.streaming import monitors, revenue
 
@@ -34,6 +34,9 @@ WITH_SQL = [
     (jobs.product_stats, marts.PRODUCT_STATS_SQL),
     (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     (jobs.shopping_sessions, sessions.SHOPPING_SESSIONS_SQL),
+    (jobs.purchase_last_view, last_views.PURCHASE_LAST_VIEW_SQL),
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.stream_unusual_traffic, events.UNUSUAL_TRAFFIC_SQL),
     (jobs.stream_live_revenue, revenue.LIVE_REVENUE_SQL),
     (jobs.csv_exports_to_gold, gold.GOLD_ROWS_SQL),
     (jobs.gold_build, gold.GOLD_BUILD_SQL),
@@ -120,3 +123,15 @@ def test_watermarked_counts_are_a_subset_of_all_counts(spark, tiny):
     # Each written window count is at most the count without a watermark.
     joined = got.alias("g").join(every.alias("e"), ["window_start", "window_end", "event_type"], "left")
     assert joined.where(F.col("e.count").isNull() | (F.col("g.count") > F.col("e.count"))).count() == 0
+
+
+def test_reach_stays_near_the_exact_numbers(spark, small):
+    got = {(r.period, r.period_start, r.country): r for r in jobs.buyer_reach(spark, small).collect()}
+    _, exact = duck_rows(small, reach.EXACT_REACH_SQL)
+    assert len(got) == len(exact)
+    for period, start, country, purchases, buyers, amounts in exact:
+        row = got[period, start, country]
+        assert row.purchases == purchases
+        assert abs(row.buyers - buyers) <= max(1, 0.05 * buyers)
+        assert sum(a <= row.median_amount for a in amounts) >= 0.47 * purchases
+        assert sum(a >= row.median_amount for a in amounts) >= 0.47 * purchases
