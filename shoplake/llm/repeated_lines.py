@@ -26,8 +26,8 @@ def drop_repeated_lines(documents: DataFrame, min_length: int = 20, min_document
     ``min_documents`` documents stays only in the document with the largest
     ``doc_id`` that holds it; there all its occurrences stay.
 
-    Lines travel as 128-bit hashes with their positions. Only the decisions come
-    back to the texts, which are shuffled once.
+    Only lines long enough to be dropped are shuffled, as 128-bit hashes with
+    their positions. The positions to drop come back to the texts, which are shuffled once.
 
     A null text counts as one empty line and comes back empty. Rows with one
     ``doc_id`` count as one document when lines are counted, and so do rows
@@ -35,42 +35,36 @@ def drop_repeated_lines(documents: DataFrame, min_length: int = 20, min_document
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     row = F.xxhash64("doc_id", "text")
-    key = line_key(F.col("line"))
     lines = cut_lineage(
         documents.select("doc_id", row.alias("row"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-        .withColumn("key", key)
+        .withColumn("key", line_key(F.col("line")))
         .withColumn("long", F.length("key") >= min_length)
-        .select(
-            "doc_id",
-            "row",
-            "pos",
-            F.when(F.col("long"), F.xxhash64("key")).alias("h1"),
-            F.when(F.col("long"), F.xxhash64(F.lit(1), "key")).alias("h2"),
-        )
-    )
-    repeated = (
-        lines.where("h1 is not null")
-        .select("h1", "h2", "doc_id")
+        .select("doc_id", "row", "pos", F.when(F.col("long"), F.xxhash64("key")).alias("h1"), F.when(F.col("long"), F.xxhash64(F.lit(1), "key")).alias("h2"))
+    ).where("h1 is not null")  # after storing, so that keys are made once
+    # Stored too, so that Spark knows its size and can split a very common line in the join.
+    repeated = cut_lineage(
+        lines.select("h1", "h2", "doc_id")
         .distinct()
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("found_in"), F.max("doc_id").alias("keeper"))
         .where(F.col("found_in") >= min_documents)
     )
     decisions = (
-        lines.join(repeated, ["h1", "h2"], "left")
-        .withColumn("drop", F.col("found_in").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("doc_id", "row")
-        .agg(F.max("drop").alias("any"), F.array_sort(F.collect_set(F.struct("pos", "drop"))).alias("lines"))
-        .where("any")
-        .select(F.col("doc_id").alias("id"), F.col("row").alias("of"), F.col("lines.drop").alias("dropped"))
+        lines.join(repeated, ["h1", "h2"])
+        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        .groupBy(F.col("doc_id").alias("id"), F.col("row").alias("of"))
+        .agg(F.array_sort(F.collect_set("pos")).alias("dropped"))
     )
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id"), row.alias("row"), F.split(text, "\n").alias("split"))
-    kept = F.filter("split", lambda line, i: ~F.get("dropped", i))
+    # What stays are the stretches between dropped lines.
+    starts = F.concat(F.array(F.lit(0)), F.transform("dropped", lambda pos: pos + 1))
+    ends = F.concat("dropped", F.array(F.size("split")))
+    kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("split", start + 1, end - start)))
     joined = rows.join(decisions, (rows.row == decisions.of) & rows.doc_id.eqNullSafe(decisions.id), "left")
     new = {
         "text": F.array_join(F.when(F.col("dropped").isNull(), F.col("split")).otherwise(kept), "\n"),
         "n_lines": F.size("split").cast("long"),
-        "n_dropped": F.coalesce(F.size(F.filter("dropped", lambda d: d)), F.lit(0)).cast("long"),
+        "n_dropped": F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long"),
     }
     names = [c for c in documents.columns if c not in ("n_lines", "n_dropped")] + ["n_lines", "n_dropped"]
     return joined.select(*[new[c].alias(c) if c in new else F.col("document")[c].alias(c) for c in names])
