@@ -59,6 +59,16 @@ def with_event(messages: DataFrame) -> DataFrame:
     return parsed.select(*messages.columns, F.explode_outer(F.when(whole, F.slice("_list", 1, 1))).alias("_event"))
 
 
+def _event_fields() -> list[Column]:
+    return [
+        parse_event_time("_event.timestamp").alias("event_time"),
+        F.col("_event.event_type"),
+        F.col("_event.user_id"),
+        F.col("_event.product"),
+        F.nanvl("_event.price", F.lit(None)).alias("price"),  # the text "NaN" is no price
+    ]
+
+
 def decode_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFrame:
     """One typed event per message, retries and bad payloads included.
 
@@ -68,14 +78,7 @@ def decode_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFr
     payload or one that is not a single JSON object gives NULL in all five
     fields. ``event_time`` reads the local ISO text as UTC.
     """
-    return with_event(messages).select(
-        *keys,
-        parse_event_time("_event.timestamp").alias("event_time"),
-        "_event.event_type",
-        "_event.user_id",
-        "_event.product",
-        F.nanvl("_event.price", F.lit(None)).alias("price"),  # the text "NaN" is no price
-    )
+    return with_event(messages).select(*keys, *_event_fields())
 
 
 def distinct_events(messages: DataFrame) -> DataFrame:
@@ -84,6 +87,16 @@ def distinct_events(messages: DataFrame) -> DataFrame:
     return decode_events(messages.select("payload").distinct(), keys=[])
 
 
+def whole_events(messages: DataFrame, keys: list[str] = MESSAGE_KEYS) -> DataFrame:
+    """Only the messages that hold an event: their payload is one JSON object, whatever its fields."""
+    return with_event(messages).where("_event is not null").select(*keys, *_event_fields())
+
+
+def eventless_messages(messages: DataFrame) -> DataFrame:
+    """Messages without a payload or with one that is not one JSON object, payloads unchanged."""
+    return with_event(messages).where("_event is null").select(*MESSAGE_KEYS, "payload")
+
+
 def corrupt_event_records(messages: DataFrame) -> DataFrame:
     """Messages whose payload is present but is not one JSON object
     (truncated or malformed JSON, plain text, empty, an array)."""
@@ -222,3 +235,9 @@ SELECT * FROM (SELECT *, coalesce(sum(count) OVER (PARTITION BY event_type ORDER
     RANGE BETWEEN INTERVAL 3600 SECOND PRECEDING AND INTERVAL 10 SECOND PRECEDING), 0) / 360 AS usual FROM ({EVENT_WINDOW_COUNTS_SQL}))
 WHERE count > 5 AND count > 3 * usual
 """
+
+EVENT_HISTORY_SQL = f"""
+SELECT event_time::DATE AS event_date, event_time, event_type, user_id, product, price
+FROM ({_DECODED_SQL}) d JOIN (SELECT min((msg_partition, msg_offset)) AS f FROM event_messages WHERE payload IS NOT NULL GROUP BY payload) ON f = (msg_partition, msg_offset)
+WHERE (msg_partition, msg_offset) NOT IN (SELECT (msg_partition, msg_offset) FROM ({EVENT_CORRUPT_RECORDS_SQL}))
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import baskets, cleaning, churn, cohorts, events, joins, last_views, marts, reach, recommendations, serving, sessions
+from shoplake.operators import baskets, carts, cleaning, churn, cohorts, events, joins, last_views, marts, reach, recommendations, serving, sessions
 from shoplake.plans import churn_job, flow, gold, ingest, inventory, publish, silver
 from shoplake.plans.workspace import new_run_dir
 from shoplake.sources import tables
@@ -17,7 +17,7 @@ from shoplake.sources.documents import DocumentStore
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import write_replace
 from shoplake.sources.topic import publish_messages, read_published, read_topic_stream
-from shoplake.streaming import monitors, revenue
+from shoplake.streaming import history, monitors, revenue
 
 # ------------------------------------------------------------------ helpers
 
@@ -420,6 +420,11 @@ def purchase_last_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_views.purchase_last_view(events.distinct_events(messages(spark, tables_dir)))
 
 
+def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers = cleaning.clean_customers(tables.read_raw_customers(spark, tables_dir))
+    return carts.open_carts(decoded_events(spark, tables_dir), customers)
+
+
 # ----------------------------------------------------------------- streams
 
 _ONCE = {"availableNow": True}
@@ -488,3 +493,11 @@ def stream_live_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = lake.read(spark, "silver", ingest.CUSTOMERS)
     revenue.start_live_revenue(event_stream(spark, tables_dir), customers, out, ckpt, trigger=_ONCE).awaitTermination()
     return _complete_result(spark, out, revenue.LIVE_REVENUE_SCHEMA)
+
+
+def event_lake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake's events table after the whole topic was streamed into it."""
+    lake = new_lake(spark)
+    history.load_events(event_stream(spark, tables_dir), lake, f"{lake.root}/checkpoint", _ONCE)
+    stored = lake.read_or_empty(spark, "silver", history.EVENTS, history.EVENT_HISTORY_SCHEMA)
+    return stored.select("event_date", *events.EVENT_FIELDS)

@@ -35,10 +35,19 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**trigger) if trigger else writer
 
 
-def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str, fmt: str = "parquet") -> StreamingQuery:
+def start_append(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None,
+    name: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    options: dict | None = None,
+) -> StreamingQuery:
     """Add each micro-batch to the table at ``path``, or show it with ``fmt="console"``."""
     writer = rows.writeStream.queryName(name).outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
-    writer = writer.option("truncate", "false") if fmt == "console" else writer.option("path", path)
+    writer = writer.option("truncate", "false") if fmt == "console" else writer.partitionBy(*partition_by or []).options(**options or {}).option("path", path)
     return with_trigger(writer, trigger).start()
 
 

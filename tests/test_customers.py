@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import baskets, churn, cohorts, last_views, reach, recommendations, sessions
+from shoplake.operators import baskets, carts, churn, cohorts, last_views, reach, recommendations, sessions
 from shoplake.plans import churn_job, jobs
 
 from .test_marts import SALES_SCHEMA
@@ -166,3 +166,16 @@ def test_months_count_a_returning_buyer_once(spark):
     got = {(r.period, r.period_start.day, r.country): (r.purchases, r.buyers, r.median_amount) for r in reach.buyer_reach(reach.daily_summaries(sales)).collect()}
     assert got.pop(("day", 1, "Spain"))[:2] == (2, 2)
     assert got == {("day", 2, "Spain"): (1, 1, 30), ("day", 1, None): (1, 1, 20), ("month", 1, "Spain"): (3, 2, 30), ("month", 1, None): (1, 1, 20)}
+
+
+def test_open_carts(spark):
+    at = lambda minutes: START + dt.timedelta(minutes=minutes)
+    rows = [
+        (at(1), "add_to_cart", 1, "pen", 2.0), (at(1), "add_to_cart", 1, "pen", None), (at(1), "add_to_cart", 1, "pen", 3.0), (at(0), "add_to_cart", 1, "pen", 9.0),
+        (at(1), "add_to_cart", 1, "lamp", 5.0), (at(1), "purchase", 1, "lamp", 5.0),
+        (at(2), "add_to_cart", 2, "lamp", None), (at(1), "purchase", 2, "lamp", 5.0), (at(3), "Purchase", 2, "lamp", 5.0), (None, "purchase", 2, "lamp", 5.0),
+        (at(1), "add_to_cart", 3, "pen", 1.0), (at(1), "add_to_cart", None, "pen", 1.0), (at(1), "add_to_cart", 1, None, 1.0), (at(1), "purchase", 2, "pen", 1.0),
+    ]
+    customers = spark.createDataFrame([(1, "Ann", "ann@shop.test", None), (2, None, None, None)], "customer_id long, name string, email string, country string")
+    got = carts.open_carts(spark.createDataFrame(rows + rows[:5], EVENTS), customers).orderBy("customer_id").collect()
+    assert list(map(tuple, got)) == [(1, "Ann", "ann@shop.test", "pen", at(1), 3.0), (2, None, None, "lamp", at(2), None)]

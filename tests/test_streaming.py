@@ -8,9 +8,10 @@ import json
 from pyspark.sql import functions as F
 
 from shoplake.operators import events
+from shoplake.sources.lake import Lake
 from shoplake.sources.tables import EVENT_MESSAGE_SCHEMA
 from shoplake.sources.topic import messages_from_kafka, read_topic_stream
-from shoplake.streaming import monitors, revenue
+from shoplake.streaming import history, monitors, revenue
 
 ONCE = {"availableNow": True}
 
@@ -113,6 +114,23 @@ def test_unusual_traffic_survives_restarts_in_any_order(spark, scratch):
         assert sorted(spark.read.parquet(f"{scratch}/{name}/out").collect()) == want
 
 
+def test_event_history_keeps_each_event_once(spark, scratch):
+    parts = [made_up_messages(spark, 0, 60), made_up_messages(spark, 60, 40)]
+    retries = parts[0].withColumn("msg_offset", F.col("msg_offset") + 1000)
+    # Made-up payloads that hold no event, and one event without any field.
+    odd = [(0, 2000 + i, dt.datetime(2025, 12, 1), "shop-activity", None, p) for i, p in enumerate([None, bytearray(b"{bad"), bytearray(b"{bad"), bytearray(b"{}")])]
+    lake = Lake(f"{scratch}/lake")
+    for part in (parts[1], parts[0], retries, spark.createDataFrame(odd, EVENT_MESSAGE_SCHEMA), None):
+        if part is not None:
+            part.write.mode("append").parquet(f"{scratch}/topic")
+        history.load_events(read_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=3), lake, f"{scratch}/ck", ONCE)
+    stored = lake.read(spark, "silver", history.EVENTS)
+    distinct = parts[0].union(parts[1]).select("payload").distinct().count()
+    assert {(str(r.event_date), r["count"]) for r in stored.groupBy("event_date").count().collect()} == {("2025-12-01", distinct), ("None", 1)}
+    kept = lake.read(spark, "silver", history.QUARANTINE).collect()
+    assert sorted((r.msg_offset, r.payload and bytes(r.payload)) for r in kept) == [(2000, None), (2001, b"{bad"), (2002, b"{bad")]
+
+
 def test_monitors_write_to_the_console(spark, scratch):
     made_up_messages(spark, 0, 60).write.parquet(f"{scratch}/topic")
     queries = monitors.run_monitors(read_topic_stream(spark, f"{scratch}/topic"), "", f"{scratch}/ck1", "", f"{scratch}/ck2", trigger=ONCE, fmt="console")

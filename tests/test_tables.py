@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import baskets, churn, cleaning, cohorts, events, joins, last_views, marts, reach, serving, sessions
+from shoplake.operators import baskets, carts, churn, cleaning, cohorts, events, joins, last_views, marts, reach, serving, sessions
 from shoplake.plans import flow, gold, ingest, jobs, publish, silver
 from shoplake.streaming import monitors, revenue
 
@@ -37,6 +37,8 @@ WITH_SQL = [
     (jobs.purchase_last_view, last_views.PURCHASE_LAST_VIEW_SQL),
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.stream_unusual_traffic, events.UNUSUAL_TRAFFIC_SQL),
+    (jobs.open_carts, carts.OPEN_CARTS_SQL),
+    (jobs.event_lake_load, events.EVENT_HISTORY_SQL),
     (jobs.stream_live_revenue, revenue.LIVE_REVENUE_SQL),
     (jobs.csv_exports_to_gold, gold.GOLD_ROWS_SQL),
     (jobs.gold_build, gold.GOLD_BUILD_SQL),
