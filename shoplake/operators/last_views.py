@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.events import DISTINCT_EVENTS_SQL
 
-STRETCH_SECONDS = 60
+STRETCH_SECONDS = 600
 
 
 def purchase_last_view(events: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
