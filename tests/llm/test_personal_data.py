@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shoplake.llm.personal_data import KINDS, as_text, find_personal_data
+from shoplake.llm.personal_data import KINDS, as_text, find_personal_data, labelled_examples
 from tests.llm.corpora import frame, sentence
 
 PATTERNS = {
@@ -60,5 +60,11 @@ def test_looser_notation_is_added(spark):
     assert not any(got[i].added for i in range(600))
 
 
+def test_all_proposals_are_learned_from(spark):
+    proposals = spark.range(30_000).selectExpr("id doc_id", "id row", "1 start", "13 end", "'+49 123 4567' value", "'' before", "'' after", "id % 3 = 0 known")
+    counts = {r.label: r["count"] for r in labelled_examples(proposals).groupBy("label").count().collect()}
+    assert counts == {0: 20_000, 1: 20_000}  # the known ones in two notations
+
+
 def test_empty_table(spark):
     assert find_personal_data(frame(spark, [])).count() == 0
