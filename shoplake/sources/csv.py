@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Files with quoted line breaks are read by one task each, so none gets more lines than this.
+LINES_PER_FILE = 500_000
+
 
 def read_csv_text(
     spark: SparkSession,
@@ -39,7 +42,8 @@ def read_csv_text(
 
 def write_csv_text(df: DataFrame, path: str, options: dict | None = None) -> str:
     """Write a text table as headed UTF-8 CSV, quoting where needed and keeping
-    leading and trailing spaces (Spark trims them on write by default)."""
+    leading and trailing spaces (Spark trims them on write by default). No file
+    gets more than ``LINES_PER_FILE`` lines, unless ``options`` say otherwise."""
     (
         df.write.mode("overwrite")
         .option("header", "true")
@@ -47,6 +51,7 @@ def write_csv_text(df: DataFrame, path: str, options: dict | None = None) -> str
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", LINES_PER_FILE)
         .options(**(options or {}))
         .csv(path)
     )

@@ -86,6 +86,13 @@ def test_file_store_needs_a_root():
         DocumentStore().write(None, "x")
 
 
+def test_no_csv_file_grows_with_the_table(spark, scratch):
+    write_csv_text(spark.range(0, 1_200_000, 1, 1).selectExpr("cast(id as string) a"), f"{scratch}/long")
+    back = read_csv_text(spark, f"{scratch}/long", multi_line=True)
+    per_file = [r["count"] for r in back.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_file) == 1_200_000 and max(per_file) <= 500_000
+
+
 def test_csv_exports_give_the_same_lake_as_parquet(spark, scratch):
     # Made up for the test: quotes, commas, line breaks and missing values.
     customers = spark.createDataFrame(
