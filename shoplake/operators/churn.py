@@ -11,7 +11,7 @@ learns from what was known at a past day and what happened after it.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -98,6 +98,12 @@ def feature_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
 
 
+def without_summary(forest: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    """A copy of the fitted forest that leaves out its training summary. The summary holds
+    the session, so scoring would fail in one that has observed metrics of a table."""
+    return forest.copy()
+
+
 def fit_churn_model(
     training: DataFrame,
     num_trees: int = NUM_TREES,
@@ -122,7 +128,7 @@ def fit_churn_model(
     )
     indexed = indexer.transform(training).withColumn("country_index", F.col("country_index").alias("country_index", metadata={}))
     vectors = assembler.transform(indexed)
-    return PipelineModel(stages=[indexer, assembler, forest.fit(vectors)])
+    return PipelineModel(stages=[indexer, assembler, without_summary(forest.fit(vectors))])
 
 
 def churn_probability(probability_col: str = "probability"):

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplake.operators import churn
@@ -156,3 +157,15 @@ def test_holdout_with_one_class_has_no_curve(spark):
     report = churn_job.holdout_check(spark, spark.createDataFrame(rows, SALES_SCHEMA)).collect()[0]
     assert report.test_churn_rate == 0.0 and report.area_under_roc is None
     assert report.accuracy == 1.0 and report.baseline_accuracy == 1.0
+
+
+def observe_something(spark):
+    """After this, the session can no longer be sent to tasks."""
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count("*").alias("n")).count() == 3 and seen.get == {"n": 3}
+
+
+def test_holdout_check_in_a_session_with_observations(spark):
+    observe_something(spark)
+    report = churn_job.holdout_check(spark, made_up_sales(spark)).collect()[0]
+    assert report.train_customers + report.test_customers == 80
