@@ -10,7 +10,7 @@ learns from what was known at a past day and what happened after it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -263,7 +263,8 @@ def past_outcomes(sales: DataFrame, as_of: Column, days: int = CHURN_DAYS) -> Da
 def fit_forecast(examples: DataFrame, num_trees: int = NUM_TREES, seed: int = 42) -> PipelineModel:
     """A forest that tells ``lost`` from the features of ``past_outcomes``."""
     forest = RandomForestClassifier(labelCol="lost", numTrees=num_trees, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"), forest]).fit(examples)
+    assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
+    return PipelineModel(stages=[assembler, without_summary(forest.fit(assembler.transform(examples)))])
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -169,3 +169,12 @@ def test_holdout_check_in_a_session_with_observations(spark):
     observe_something(spark)
     report = churn_job.holdout_check(spark, made_up_sales(spark)).collect()[0]
     assert report.train_customers + report.test_customers == 80
+
+
+def test_forecast_in_a_session_with_observations(spark):
+    """All bought long ago and every second customer again lately, so there is something to learn."""
+    observe_something(spark)
+    days = [(c, dt.date(2025, 1, 1)) for c in range(40)] + [(c, dt.date(2025, 6, 1)) for c in range(0, 40, 2)]
+    rows = [(i, c, day, Decimal("10.00"), "Lamp", "N", "e@x", None, "Land") for i, (c, day) in enumerate(days)]
+    forecast = churn_job.forecast_churn(spark, spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert len(forecast) == 40 and all(0 <= r.churn_prob <= 1 for r in forecast)
