@@ -13,17 +13,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 AMOUNT_TYPE = "decimal(18,2)"
 
 # No decimal type holds a digit this far from the point, on either side.
-FARTHEST_DIGIT = 40
-
-
-def leading_place(number: Column) -> Column:
-    """The place of the first digit that isn't 0 in a number with an exponent: 0 for
-    the units, 2 for ``3e2``, -3 for ``0.04e-1``. NULL if all digits are 0."""
-    pattern = r"^[+-]?0*([0-9]*)[.]?(0*)([0-9]*)[eE]([+-]?)0*([0-9]*)\z"
-    whole, zeros, fraction, sign, digits = (F.regexp_extract(number, pattern, i) for i in range(1, 6))
-    size = F.when(F.length(digits) > 12, F.lit(10**12)).otherwise(F.coalesce(digits.try_cast("bigint"), F.lit(0)))
-    first = F.when(whole != "", F.length(whole) - 1).when(fraction != "", -F.length(zeros) - 1)
-    return first + F.when(sign == "-", -size).otherwise(size)
+FARTHEST = 1e40
 
 
 def parse_amount(c: Column | str, amount_type: str = AMOUNT_TYPE) -> Column:
@@ -38,7 +28,6 @@ def parse_amount(c: Column | str, amount_type: str = AMOUNT_TYPE) -> Column:
     may hold: writing out ``1e-700000000`` would fail, and it is 0 in cents.
     """
     t = trim_spaces(_col(c))
-    place = leading_place(t)
-    nothing = place.isNull() | (place < -FARTHEST_DIGIT)
-    scientific = F.when(nothing, F.lit(0).cast(amount_type)).when(place < FARTHEST_DIGIT, t.try_cast(amount_type))
+    size = F.abs(t.try_cast("double"))
+    scientific = F.when(size < 1 / FARTHEST, F.lit(0).cast(amount_type)).when(size < FARTHEST, t.try_cast(amount_type))
     return F.when(t.rlike(NUMBER_PATTERN), F.when(t.rlike("[eE]"), scientific).otherwise(t.try_cast(amount_type)))

@@ -21,9 +21,7 @@ def parse_day(c: Column | str) -> Column:
     as 2024-02-30 are invalid), alone or followed by a space or ``T`` and a
     time, is read; ``dd/MM/yyyy``, padded or empty text gives NULL.
     """
-    c = _col(c)
-    day = F.regexp_extract(c, DAY_PATTERN, 1)
-    return F.when(day != F.lit(""), F.try_to_date(day, "yyyy-MM-dd"))
+    return F.regexp_extract(_col(c), DAY_PATTERN, 1).try_cast("date")
 
 
 def parse_event_time(c: Column | str) -> Column:

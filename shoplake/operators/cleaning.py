@@ -131,7 +131,9 @@ def validate_purchases(raw: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull(), F.lit("amount_missing"))
         .when(F.col("amount") <= 0, F.lit("amount_not_positive"))
     )
-    return parsed.withColumn("valid", reason.isNull()).withColumn("reason", reason)
+    validated = parsed.withColumn("valid", reason.isNull()).withColumn("reason", reason)
+    # As generated rows, so that a filter on them doesn't parse each line again.
+    return validated.select(F.inline(F.array(F.struct(*validated.columns))))
 
 
 def purchase_survivor_order() -> list:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -143,3 +144,13 @@ def test_text_normalization_keeps_every_line(raw_customers):
     out = cleaning.normalize_customer_text(raw_customers)
     assert out.count() == len(CUSTOMERS)
     assert out.columns == ["customer_id", "raw_name", "raw_email", "name", "email"]
+
+
+def test_purchase_lines_are_parsed_once_by_compiled_code(raw_purchases, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which is much slower."""
+    valid = cleaning.validate_purchases(raw_purchases).where("valid")
+    valid.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+    valid.explain()
+    assert not re.search("Filter .*RLIKE", capsys.readouterr().out)
