@@ -28,8 +28,7 @@ def load_events(messages: DataFrame, lake: Lake, checkpoint: str, trigger: dict
     and messages that hold no event to ``event_quarantine``, until either stops.
 
     Both tables grow by whole micro-batches, each written once. A later run with the same
-    ``checkpoint`` goes on where the last one ended. For a long history choose the RocksDB
-    state store, which keeps the digests on disk."""
+    ``checkpoint`` goes on where the last one ended. The digests are kept on disk."""
     events = start_append(event_history(messages), lake.path("silver", EVENTS), f"{checkpoint}/{EVENTS}", trigger, EVENTS, lake.fmt, ["event_date"], lake.options)
     rest = start_append(eventless_messages(messages), lake.path("silver", QUARANTINE), f"{checkpoint}/{QUARANTINE}", trigger, QUARANTINE, lake.fmt, options=lake.options)
     queries = [events, rest]

@@ -47,8 +47,7 @@ def start_live_revenue(
 
     ``customers`` are the stored clean customers (``customer_id``, ``country``), read
     again for each batch. Every late event counts in its own hour, so there is no
-    watermark, and the digests of all purchases stay in the state. For a long-running
-    stream choose the RocksDB state store, which keeps them on disk."""
+    watermark, and the digests of all purchases stay in the state, on disk."""
     return start_complete(live_revenue(messages, customers), sink_path, checkpoint, trigger, name, fmt)
 
 

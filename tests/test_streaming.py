@@ -12,6 +12,7 @@ from shoplake.sources.lake import Lake
 from shoplake.sources.tables import EVENT_MESSAGE_SCHEMA
 from shoplake.sources.topic import messages_from_kafka, read_topic_stream
 from shoplake.streaming import history, monitors, revenue
+from shoplake.streaming.sinks import STATE_STORE
 
 ONCE = {"availableNow": True}
 
@@ -60,6 +61,26 @@ def test_restart_counts_nothing_twice(spark, scratch):
     assert sorted(r.msg_offset for r in alerts.collect()) == sorted(r.msg_offset for r in want.collect())
 
 
+def test_state_is_kept_on_disk_unless_chosen_otherwise(spark, scratch):
+    topic, parts = f"{scratch}/topic", [made_up_messages(spark, 0, 50), made_up_messages(spark, 50, 50)]
+
+    def on_disk(checkpoint):
+        query = monitors.start_window_counts(read_topic_stream(spark, topic), f"{scratch}/{checkpoint}/out", f"{scratch}/{checkpoint}", trigger=ONCE)
+        query.awaitTermination()
+        return any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+    parts[0].write.parquet(topic)
+    assert on_disk("new") and not spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    assert not on_disk("chosen")
+    spark.conf.unset(STATE_STORE)
+    parts[1].write.mode("append").parquet(topic)
+    assert on_disk("new") and not on_disk("chosen")
+    for checkpoint in ("new", "chosen"):
+        got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{checkpoint}/out").collect())
+        assert got == batch_counts(parts[0].union(parts[1]))
+
+
 def test_two_monitors_share_one_source(spark, scratch):
     msgs = made_up_messages(spark, 0, 300)
     msgs.write.parquet(f"{scratch}/topic")
