@@ -8,7 +8,7 @@ import pytest
 
 from shoplake.llm.alignment import common_subsequence, similarity
 from shoplake.llm.components import connected_components
-from shoplake.llm.near_duplicates import near_duplicates
+from shoplake.llm.near_duplicates import near_duplicates, sketch
 from shoplake.llm.tokens import Hasher, shingles, word_arrays
 from tests.llm.corpora import frame, sentence
 
@@ -108,5 +108,15 @@ def test_copies_that_are_less_like_the_first_text_are_grouped(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()} == wanted
 
 
+def test_texts_that_only_share_a_long_passage_differ_by_their_parities(spark):
+    """So they are told apart without aligning each pair of a large group."""
+    rng = random.Random(12)
+    passage, ends = sentence(rng, 550), [sentence(rng, 125) for _ in range(15)] + [f"{sentence(rng, 3)} " * 42 for _ in range(15)]
+    texts = sketch(frame(spark, [(i, f"{passage} {end}", "a") for i, end in enumerate(ends)]), 24, 4).collect()
+    for b in texts:
+        for a in texts[: b.doc_id]:
+            assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(a.parity, b.parity)) > (a.n + b.n) * 0.2 / 1.8
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
